@@ -96,7 +96,7 @@ GROUP BY cats.category
 
 RULE_FREQUENCY_SQL = """
 WITH hits AS (
-  SELECT DISTINCT record_id, unnest(list_transform(triggered_rules, h -> h.rule_id)) AS rule_id FROM risk_decisions
+  SELECT DISTINCT record_id, unnest(list_transform(triggered_rules, lambda h: h.rule_id)) AS rule_id FROM risk_decisions
 )
 SELECT rule_id, count(*) AS decisions, count(*) / (SELECT count(*) FROM risk_decisions) AS share
 FROM hits GROUP BY rule_id
@@ -111,7 +111,7 @@ GROUP BY consumer_group, topic, partition
 
 AUDIT_SNAPSHOT_SQL = """
 SELECT record_id, transaction_id, customer_id, final_score, effective_category, recommended_action,
-  list_transform(triggered_rules, h -> h.reason) AS rule_reasons, anomaly_deviations, ruleset_version,
+  list_transform(triggered_rules, lambda h: h.reason) AS rule_reasons, anomaly_deviations, ruleset_version,
   model_version
 FROM risk_decisions WHERE record_id = 'event:' || input_event_id
 """
