@@ -151,12 +151,12 @@ def risk_summary(decisions: DataFrame, state: DataFrame, approximate: bool = Fal
     else:
         pct = [F.percentile(lat, 0.5).alias("p50_latency_ms"), F.percentile(lat, 0.95).alias("p95_latency_ms")]
     d = _summary_aggs(decisions, pct)
-    a = state.agg(*[F.count_if(F.col("status") == s).alias(f"alerts_{s}") for s in ALERT_STATUSES])
-    return d.crossJoin(a).select(
+    alerts = state.agg(*[F.count_if(F.col("status") == s).alias(f"alerts_{s}") for s in ALERT_STATUSES]).first()
+    return d.select(
         "total", "low", "medium", "high", "mean_score",
         F.coalesce(F.col("p50_latency_ms").cast("double"), F.lit(0.0)).alias("p50_latency_ms"),
         F.coalesce(F.col("p95_latency_ms").cast("double"), F.lit(0.0)).alias("p95_latency_ms"),
-        "alerts_open", "alerts_assigned", "alerts_resolved")
+        *[F.lit(alerts[f"alerts_{s}"]).cast("long").alias(f"alerts_{s}") for s in ALERT_STATUSES])
 
 
 def risk_distribution(decisions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,12 @@ CONSUMED = "risk_events_consumed_total"
 
 def rule_frequency(decisions: DataFrame) -> DataFrame:
     """Decisions that triggered each rule (a rule listed twice in one decision counts once)."""
-    total = decisions.agg(F.count(F.lit(1)).alias("_all"))
+    total = decisions.count()
     per_rule = (decisions
                 .select(F.explode(F.array_distinct(F.transform("triggered_rules", lambda h: h["rule_id"])))
                         .alias("rule_id"))
                 .groupBy("rule_id").agg(F.count(F.lit(1)).alias("decisions")))
-    return per_rule.crossJoin(total).select(
-        "rule_id", "decisions", (F.col("decisions") / F.col("_all")).alias("share"))
+    return per_rule.select("rule_id", "decisions", (F.col("decisions") / F.lit(total)).alias("share"))
 
 
 def series_labels(labels: str = "labels"):
@@ -75,18 +76,28 @@ def throughput(telemetry: DataFrame, start=None, end=None) -> DataFrame:
     Without bounds the range is the table's own, from its first sample to just
     after its last one.
     """
-    bounds = telemetry.agg(F.min("observed_at").alias("_lo"),
-                           (F.max("observed_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("_hi"))
-    lo = F.col("_lo") if start is None else F.lit(start).cast("timestamp")
-    hi = F.col("_hi") if end is None else F.lit(end).cast("timestamp")
-    framed = telemetry.crossJoin(bounds.select(lo.alias("_start"), hi.alias("_end")))
-    window = framed.where((F.col("observed_at") >= F.col("_start")) & (F.col("observed_at") < F.col("_end")))
-    span = bounds.select(((F.unix_micros(hi) - F.unix_micros(lo)) / 1e6).alias("_s"))
+    if start is None or end is None:
+        lo, hi = telemetry.agg(F.min("observed_at"), F.max("observed_at")).first()
+        start = lo if start is None else start
+        end = hi + timedelta(microseconds=1) if end is None and hi is not None else end
+    window = telemetry
+    if start is not None:
+        window = window.where(F.col("observed_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        window = window.where(F.col("observed_at") < F.lit(end).cast("timestamp"))
+    secs = 1.0
+    if start is not None and end is not None:
+        secs = (_as_datetime(end) - _as_datetime(start)).total_seconds()
+        secs = secs if secs > 0 else 1.0
     sums = window.agg(
         F.coalesce(F.sum(F.when(F.col("name") == PRODUCED, F.col("value"))), F.lit(0.0)).alias("produced"),
         F.coalesce(F.sum(F.when(F.col("name") == CONSUMED, F.col("value"))), F.lit(0.0)).alias("consumed"))
-    secs = F.coalesce(F.col("_s"), F.lit(1.0))
-    secs = F.when(secs > 0, secs).otherwise(F.lit(1.0))
-    return sums.crossJoin(span).select(
-        "produced", "consumed", (F.col("produced") / secs).alias("produced_per_second"),
-        (F.col("consumed") / secs).alias("consumed_per_second"))
+    return sums.select(
+        "produced", "consumed", (F.col("produced") / F.lit(secs)).alias("produced_per_second"),
+        (F.col("consumed") / F.lit(secs)).alias("consumed_per_second"))
+
+
+def _as_datetime(value) -> datetime:
+    if isinstance(value, datetime):
+        return value
+    return datetime.fromisoformat(str(value))

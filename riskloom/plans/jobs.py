@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import anomaly, decisions, features, ingest, rules
+from riskloom.session import materialize
 from riskloom.sources.tables import Store
 
 MODEL_VERSION = "iforest-riskloom-1"
@@ -46,11 +47,13 @@ def scoring_timeline(history: DataFrame, new_rows: DataFrame, lookback_days: int
     payment, so older rows are pruned by a pushed-down time filter; device
     features use all history through their own aggregates.
     """
-    start = new_rows.agg(F.min("transaction_time").alias("_start"))
-    cutoff = F.col("_start") - F.make_interval(days=F.lit(lookback_days))
-    recent = (history.select(*features.TIMELINE_COLUMNS).crossJoin(F.broadcast(start))
-              .where(F.col("transaction_time") >= cutoff).drop("_start"))
-    return recent.unionByName(new_rows.select(*features.TIMELINE_COLUMNS))
+    start = new_rows.agg(F.min("transaction_time")).first()[0]
+    new_part = new_rows.select(*features.TIMELINE_COLUMNS)
+    if start is None:
+        return new_part
+    cutoff = F.lit(start) - F.make_interval(days=F.lit(lookback_days))
+    recent = history.select(*features.TIMELINE_COLUMNS).where(F.col("transaction_time") >= cutoff)
+    return recent.unionByName(new_part)
 
 
 def normal_training_rows(history: DataFrame, labels: DataFrame, pool_rows: int) -> DataFrame:
@@ -104,7 +107,7 @@ def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, d
     With ``use_model`` the forest is fitted on a pool of normal stored payments
     whose features come out of the same feature pass as the new payments'.
     """
-    new_rows = new_payment_rows(messages, history)
+    new_rows = materialize(new_payment_rows(messages, history))
     timeline = scoring_timeline(history, new_rows, lookback_days)
     targets = new_rows.withColumn("_new", F.lit(True))
     model = None
@@ -119,7 +122,7 @@ def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, d
                                     targets=targets, limit=limit, lookback_days=lookback_days,
                                     declared_trust="trust_status", keep=["_new"])
     feats = feats.join(targets.drop("trust_status", "_new"), "event_id")
-    vectors = anomaly.vectorize(feats, keep=feats.columns)
+    vectors = materialize(anomaly.vectorize(feats, keep=feats.columns))
     if use_model:
         model = fit_model(vectors.where(~F.col("_new")).select("event_id", "vector"), trees=trees)
     new = vectors.where(F.col("_new"))
@@ -171,7 +174,7 @@ def train_model_job(spark: SparkSession, root: str, trees: int = 100, path: str
     fraud = st.fraud_labels.where(F.col("is_fraud")).select("transaction_id").distinct()
     normal = (feats.join(st.payment_history.select("event_id", "transaction_id"), "event_id")
               .join(fraud, "transaction_id", "left_anti"))
-    vectors = anomaly.vectorize(normal)
+    vectors = materialize(anomaly.vectorize(normal))
     model = fit_model(vectors, trees=trees)
     if path:
         nodes_df = spark.createDataFrame(model.nodes)

@@ -24,7 +24,7 @@ from riskloom.operators import (
     validation,
 )
 from riskloom.plans import jobs
-from riskloom.session import scratch_path
+from riskloom.session import materialize, scratch_path
 from riskloom.sources import messages as msg_sources
 from riskloom.sources.tables import Store
 from riskloom.streaming import jobs as streams
@@ -230,7 +230,7 @@ def _history_vectors(spark, root, normal_only=False):
         fraud = st.fraud_labels.where(F.col("is_fraud")).select("transaction_id").distinct()
         feats = (feats.join(st.payment_history.select("event_id", "transaction_id"), "event_id")
                  .join(fraud, "transaction_id", "left_anti"))
-    return anomaly.vectorize(feats)
+    return materialize(anomaly.vectorize(feats))
 
 
 def vectorize_features(spark, root):
@@ -273,8 +273,15 @@ def model_artifact_roundtrip(spark, root):
     path = scratch_path(spark, "model")
     anomaly.save_model(spark, path, spark.createDataFrame(model.nodes), model.anchors, model.stats, model.version)
     loaded = anomaly.load_model(spark, path)
-    return (loaded["nodes"].groupBy("tree").agg(F.count(F.lit(1)).alias("nodes"))
-            .crossJoin(loaded["anchors"]).withColumn("model_version", F.lit(loaded["metadata"]["model_version"])))
+    trees = (loaded["nodes"].groupBy("tree").agg(F.count(F.lit(1)).alias("nodes"))
+             .select(F.lit("tree").alias("kind"), F.col("tree").cast("string").alias("item"),
+                     F.to_json(F.struct("nodes")).alias("value")))
+    anchors = loaded["anchors"].select(F.lit("anchors").alias("kind"), F.lit(None).cast("string").alias("item"),
+                                       F.to_json(F.struct("*")).alias("value"))
+    stats = loaded["stats"].select(F.lit("feature").alias("kind"), F.col("feature").alias("item"),
+                                   F.to_json(F.struct("position", "centre", "scale")).alias("value"))
+    return (trees.unionByName(anchors).unionByName(stats)
+            .withColumn("model_version", F.lit(loaded["metadata"]["model_version"])))
 
 
 def combine_and_decide(spark, root):
@@ -395,7 +402,7 @@ def average_precision(spark, root):
 
 def evaluation_report(spark, root):
     st = _st(spark, root)
-    return evaluation.evaluation_report(_cases(st), st.risk_decisions,
+    return evaluation.evaluation_report(materialize(_cases(st)), st.risk_decisions,
                                         evaluation.label_issues(st.fraud_labels, st.risk_decisions))
 
 

@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint root for one job's table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    Used where one costly intermediate (features, vectors, accepted events) feeds
+    several later steps: it is computed once, and a lost executor re-reads the
+    stored result instead of re-running the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
