@@ -64,7 +64,7 @@ def search_transactions(history: DataFrame, decisions: DataFrame, text: str | No
     ignoring case. ``%`` and ``_`` act as wildcards; blank text filters nothing."""
     rows = decided_payments(history, decisions)
     if text is not None and text.strip():
-        pattern = F.lit(f"%{text}%")
+        pattern = f"%{text}%"
         rows = rows.where(F.col("transaction_id").ilike(pattern) | F.col("customer_id").ilike(pattern)
                           | F.col("merchant_id").ilike(pattern))
     return _page(rows, newest_first(), limit, offset).select(
