@@ -99,11 +99,17 @@ def asof_count(events: DataFrame, probes: DataFrame, key: str, ts_micros: str) -
             .groupBy(key, "_bucket").agg(F.sum("_n").alias("_n")))
     w = Window.partitionBy(key).orderBy("_bucket")
     before = grid.select(key, "_bucket", (F.sum("_n").over(w) - F.col("_n")).alias("_before"))
-    # Events in the probe's own minute that are earlier than the probe.
-    same_minute = (pr.select(key, "_bucket", F.col(ts_micros).alias("_pts")).distinct()
-                   .join(ev, [key, "_bucket"])
-                   .groupBy(key, "_bucket", "_pts")
-                   .agg(F.count_if(F.col("_ets") < F.col("_pts")).alias("_within")))
+    # Events in the probe's own minute that are earlier than the probe: probe
+    # times and event times of one (key, minute) are sorted together and a
+    # running count of events strictly before each time is read at the probes,
+    # so no event is ever paired with a probe.
+    marks = (ev.select(key, "_bucket", F.col("_ets").alias("_pts"), F.lit(1).alias("_e"))
+             .unionByName(pr.select(key, "_bucket", F.col(ts_micros).alias("_pts"), F.lit(0).alias("_e"))
+                          .distinct()))
+    earlier_in_minute = (Window.partitionBy(key, "_bucket").orderBy("_pts")
+                         .rangeBetween(Window.unboundedPreceding, -1))
+    same_minute = (marks.withColumn("_within", F.coalesce(F.sum("_e").over(earlier_in_minute), F.lit(0)))
+                   .where(F.col("_e") == 0).select(key, "_bucket", "_pts", "_within"))
     return (pr.join(before, [key, "_bucket"], "left")
             .join(same_minute, (pr[key] == same_minute[key]) & (pr["_bucket"] == same_minute["_bucket"])
                   & (F.col(ts_micros) == same_minute["_pts"]), "left")
