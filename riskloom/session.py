@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, AQE with skew-join splitting,
 # and Arrow for the few pandas-backed steps (forest training and scoring).
+# Constraint propagation is off: the event-contract projection has hundreds of
+# derived columns, and inferring constraints over them dominates planning
+# (minutes per query) while adding nothing the explicit filters lack.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import configure
+
 TABLES = (
     "payment_messages",
     "payment_history",
@@ -29,7 +31,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table from ``root``."""
+    """Read one stored table from ``root``, in a session set up as the operators assume."""
+    configure(spark)
     return spark.read.parquet(table_path(root, name))
 
 
