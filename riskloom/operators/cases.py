@@ -25,12 +25,16 @@ def judged_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     """Every action with ``accepted``, ``status_before``, ``status_after`` and
     ``assignee_before`` (the alert's assignee just before the action)."""
     order = [F.col("occurred_at"), F.col("seq")]
-    by_review = Window.partitionBy("review_id").orderBy(*order)
-    reviews_first = F.when((F.col("kind") == "review") & F.col("review_id").isNotNull(),
-                           F.row_number().over(by_review) == 1)
+    # The first review row of each review id, by a grouped minimum (rows
+    # without a review id, such as every assign, take no part in it).
+    first_reviews = (actions.where((F.col("kind") == "review") & F.col("review_id").isNotNull())
+                     .groupBy("review_id").agg(F.min(F.struct(*order))["seq"].alias("_first_seq")))
+    is_review = (F.col("kind") == "review") & F.col("review_id").isNotNull()
     known = alerts.select("alert_id", F.lit(True).alias("_known"), F.col("created_at").alias("_created_at"))
     a = (actions
-         .withColumn("_fresh_id", F.coalesce(reviews_first, F.lit(True)))
+         .join(first_reviews, "review_id", "left")
+         .withColumn("_fresh_id", F.when(is_review, F.col("seq") == F.col("_first_seq")).otherwise(F.lit(True)))
+         .drop("_first_seq")
          .join(known, "alert_id", "left")
          .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False))))
     resolving = (F.col("_known") & (F.col("kind") == "review") & F.col("_fresh_id")

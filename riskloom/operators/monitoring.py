@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LATENCY_WINDOW = 2048
+SAMPLE_BUCKETS = 64
 PRODUCED = "risk_events_produced_total"
 CONSUMED = "risk_events_consumed_total"
 
@@ -48,8 +49,17 @@ def latency_summary(telemetry: DataFrame, window: int = LATENCY_WINDOW) -> DataF
     totals = s.groupBy("name", "_series").agg(
         F.count(F.lit(1)).alias("count"), F.sum("value").alias("sum"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    newest = Window.partitionBy("name", "_series").orderBy(F.col("observed_at").desc(), F.col("seq").desc())
-    recent = s.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= window)
+    # One series can hold most samples, so the newest ``window`` are found in
+    # two steps: per (series, seq hash bucket) first, then per series over at
+    # most ``SAMPLE_BUCKETS * window`` candidates. A series' newest samples are
+    # always among the newest of their own bucket.
+    latest_first = [F.col("observed_at").desc(), F.col("seq").desc()]
+    bucketed = s.withColumn("_bucket", F.pmod(F.xxhash64("seq"), F.lit(SAMPLE_BUCKETS)))
+    in_bucket = Window.partitionBy("name", "_series", "_bucket").orderBy(*latest_first)
+    candidates = bucketed.withColumn("_age", F.row_number().over(in_bucket)).where(F.col("_age") <= window)
+    newest = Window.partitionBy("name", "_series").orderBy(*latest_first)
+    recent = (candidates.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= window)
+              .drop("_bucket"))
     ranked = recent.withColumn("_rank", F.row_number().over(
         Window.partitionBy("name", "_series").orderBy("value"))).withColumn(
         "_m", F.count(F.lit(1)).over(Window.partitionBy("name", "_series")))
