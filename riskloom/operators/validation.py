@@ -301,11 +301,28 @@ def typed_event_columns(doc: Column) -> list[Column]:
     ]
 
 
+def select_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``df.where(condition).select(*columns)`` for frames built by :func:`validate_messages`.
+
+    A plain filter on the contract result would be pushed below the projections
+    that hold the parsed document and the extracted leaves, inlining them into
+    the predicate once per reference (ten times slower, and worse the more
+    fields the contract has). Each row instead yields an array of zero or one
+    projected rows, which is exploded; nothing is pushed below it.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns))).otherwise(F.array())
+    return df.select(F.explode(kept).alias("_row")).select("_row.*")
+
+
+def valid_event_rows(validated: DataFrame) -> DataFrame:
+    """Typed transaction rows of the valid messages among ``validated``."""
+    return select_where(validated, F.col("is_valid"),
+                        [*[F.col(c) for c in POSITION], F.col("published_at"), *typed_event_columns(F.col("doc"))])
+
+
 def parse_valid_events(messages: DataFrame) -> DataFrame:
     """Valid messages flattened to typed transaction rows, one per source position."""
-    validated = validate_messages(messages)
-    return (validated.filter("is_valid")
-            .select(*POSITION, "published_at", *typed_event_columns(F.col("doc"))))
+    return valid_event_rows(validate_messages(messages))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -314,12 +331,12 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     The key is the salvaged event id, else ``source:<topic>:<partition>:<offset>``;
     the payload is kept as text when it is UTF-8, else as base64 without line breaks.
     """
-    validated = validate_messages(messages).filter(~F.col("is_valid"))
+    validated = validate_messages(messages)
     salvaged = salvaged_event_id(F.col("doc"))
     source_key = F.concat_ws(":", F.lit("source"), "topic",
                              F.col("partition").cast("string"), F.col("offset").cast("string"))
     encoded = F.regexp_replace(F.base64("payload"), r"[\r\n]", "")
-    return validated.select(
+    return select_where(validated, ~F.col("is_valid"), [
         F.coalesce(salvaged, source_key).alias("dead_letter_key"),
         *POSITION,
         salvaged.alias("original_event_id"),
@@ -328,6 +345,6 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .alias("original_payload"),
         F.when(F.col("payload_text").isNotNull(), F.lit("text")).otherwise(F.lit("base64"))
         .alias("original_payload_encoding"),
-        "published_at",
-        "msg_key",
-    )
+        F.col("published_at"),
+        F.col("msg_key"),
+    ])
