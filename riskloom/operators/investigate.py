@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.percentiles import exact_percentiles
+
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 200
 CATEGORIES = ["low", "medium", "high"]
@@ -140,7 +142,8 @@ def risk_summary(decisions: DataFrame, state: DataFrame, approximate: bool = Fal
                  accuracy: int = 10000) -> DataFrame:
     """One-row dashboard summary; zeros when empty.
 
-    Exact latency percentiles are interpolated; ``approximate=True`` uses a
+    Exact latency percentiles are interpolated (see
+    :func:`~riskloom.functions.percentiles.exact_percentiles`); ``approximate=True`` uses a
     bounded-memory sketch (rank error within 1/``accuracy``) for tables too
     large to buffer every value.
     """
@@ -149,7 +152,11 @@ def risk_summary(decisions: DataFrame, state: DataFrame, approximate: bool = Fal
         pct = [F.percentile_approx(lat, 0.5, accuracy).alias("p50_latency_ms"),
                F.percentile_approx(lat, 0.95, accuracy).alias("p95_latency_ms")]
     else:
-        pct = [F.percentile(lat, 0.5).alias("p50_latency_ms"), F.percentile(lat, 0.95).alias("p95_latency_ms")]
+        # Exact percentiles by distributed ranking (no single buffer of every
+        # latency), fetched as two values.
+        exact = exact_percentiles(decisions, "processing_latency_ms", [0.5, 0.95]).first()
+        pct = [F.lit(exact["p0"] if exact else None).cast("double").alias("p50_latency_ms"),
+               F.lit(exact["p1"] if exact else None).cast("double").alias("p95_latency_ms")]
     d = _summary_aggs(decisions, pct)
     alerts = state.agg(*[F.count_if(F.col("status") == s).alias(f"alerts_{s}") for s in ALERT_STATUSES]).first()
     return d.select(
