@@ -165,11 +165,11 @@ def _pairs_between_components(members: DataFrame, sketched: DataFrame, settings:
                        F.ceil((F.col("n") - F.col("largest")) / settings.block).cast("int").alias("outer_blocks")))
     rows = (members.join(buckets, "key").join(sketched.select("doc_id", "n_shingles", "registers"), "doc_id")
             .withColumn("slot", F.abs(F.xxhash64("doc_id"))))
-    every = rows.select("*", F.lit(False).alias("outer"), (F.col("slot") % F.col("blocks")).alias("i"),
+    every = rows.select("*", F.lit(False).alias("outer"), (F.col("slot") % F.col("blocks")).cast("int").alias("i"),
                         F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("j"))
     outer = (rows.filter("label != main")
              .select("*", F.lit(True).alias("outer"),
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).cast("long").alias("i"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"),
                      (F.col("slot") % F.col("outer_blocks")).cast("int").alias("j")))
 
     def compare(table: pa.Table) -> pa.RecordBatch | None:

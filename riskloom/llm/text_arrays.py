@@ -127,3 +127,16 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     runs = windows(hashes, min(width, len(hashes)))
     runs.sort()
     return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+
+
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` (numbers or flags) between neighbouring ``bounds``."""
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct keys that occur at least twice."""
+    ordered = np.sort(keys)
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
