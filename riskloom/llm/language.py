@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.text_arrays import flat, slices
+from riskloom.llm.text_arrays import flat, slices, with_columns
 
 UNDETERMINED = "und"
 
@@ -162,34 +162,29 @@ def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings())
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample], settings)
 
 
-def has_letter(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-
-
 def predict_languages(docs: DataFrame, network: Network) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to (doc_id, text), reading every whole text.
+    """Add lang_pred and score (0 to 1) to documents (text, ...), reading every whole text.
 
-    A null text or one without a letter is ``und`` with score 0. Repeated rows
-    get equal results; other columns are ignored; an empty table gives no rows.
+    A null text or one without a letter is ``und`` with score 0. Columns that
+    have these names already are replaced, all others stay as they are.
+    Repeated rows get equal results; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
-        names = np.array(net.languages, object)
+        names = np.array([*net.languages, UNDETERMINED], object)
         for part in slices(batches, "text"):
             data, rows = flat(part.column("text"))
             windows, owner, lengths = cut_windows(data, rows, net.settings.window)
             share = lengths / np.maximum(np.diff(rows), 1)[owner]
             scores = net.scores(windows) * share[:, None]
             total = np.stack([np.bincount(owner, column, part.num_rows) for column in scores.T], axis=1)
-            chance, known = softmax(total), part.column("lettered").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text"),
-                 pa.array(np.where(known, names[chance.argmax(axis=1)], UNDETERMINED), pa.string()),
-                 pa.array(np.where(known, chance.max(axis=1), 0.0), pa.float64())],
-                names=["doc_id", "text", "lang_pred", "score"])
-
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .withColumn("lettered", has_letter(F.col("text")))
-            .mapInArrow(run, "doc_id long, text string, lang_pred string, score double"))
+            chance, known = softmax(total), part.column("score").to_numpy() > 0
+            yield with_columns(part, lang_pred=pa.array(names[np.where(known, chance.argmax(axis=1), -1)], pa.string()),
+                               score=pa.array(np.where(known, chance.max(axis=1), 0.0), pa.float64()))
+
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    wide = docs.withColumns({
+        "text": F.col("text").cast("string"), "lang_pred": F.lit(None).cast("string"), "score": lettered.cast("double")})
+    return wide.mapInArrow(run, wide.schema)

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_tokens import decode, encode
+from riskloom.llm.chat_format import format_chats, learned_text, read_chats
 from riskloom.llm.language import fit_network, predict_languages
+from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import find_secrets
+from riskloom.llm.toxicity import score_toxicity
+from riskloom.llm.vector_links import link_vectors
 from riskloom.sources.tables import read_table
 
 
@@ -29,12 +33,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, by a network that never saw the quarter held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     network = fit_network(docs.filter(_fold(4) != 2))
-    return predict_languages(docs, network).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+    return predict_languages(docs.drop("lang"), network).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """How many near duplicates every embedding has, and the group that it belongs to."""
+    return link_vectors(read_table(spark, root, "embeddings"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where every document has secrets, and how many of the three basic kinds."""
-    found = find_secrets(read_table(spark, root, "documents"))
+    found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
 
     def of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
@@ -48,6 +57,25 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
                         listed(F.col("secrets")).alias("spans"))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, judged by labelled documents outside the fifth held out."""
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").filter(_fold(5) != 0)
+    scored = score_toxicity(read_table(spark, root, "documents"), labels)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted", "evidence")
+
+
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations and of what a model learns from them, read back from their training texts."""
+    chats = format_chats(turns).select("conv_id", "formatted", read_chats(F.col("formatted")).alias("turns"),
+                                       learned_text(F.col("segments")).alias("learned"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                        F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+                        F.length("learned").cast("long").alias("loss_chars"),
+                        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, and which one stays."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
@@ -63,6 +91,11 @@ def document_byte_tokens(spark: SparkSession, root: str, tokenizer_dir: str | No
                                  F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that a document with a smaller id has already."""
+    return remove_shared_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, root, "documents"), _tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))

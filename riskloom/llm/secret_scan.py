@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.automaton import Automaton, compile_patterns
-from riskloom.llm.text_arrays import flat, slices
+from riskloom.llm.text_arrays import flat, slices, with_columns
 
 
 @dataclass(frozen=True)
@@ -128,13 +128,13 @@ def scan_texts(data: np.ndarray, rows: np.ndarray,
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Return doc_id, text and secrets for every document of (doc_id, text, ...).
+    """Add secrets to documents (text, ...).
 
     ``secrets`` lists kind, start and stop (code points, exclusive) of each
     match by start, then by the order of the rules. Matches of one rule never
     overlap; those of different rules may. A null text stays null and has no
-    secrets; repeated rows are scanned one by one; other columns are ignored;
-    an empty table gives no rows.
+    secrets; repeated rows are scanned one by one. A column of that name is
+    replaced, all others stay as they are. An empty table gives no rows.
     """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
 
@@ -146,11 +146,11 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
                 text = data[rows[row]:rows[row] + stop]
                 before = int(np.count_nonzero((text[:start] & 0xC0) != 0x80))
                 secrets[row].append({"kind": rules[number].kind, "start": before, "stop": before + stop - start})
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"),
-                                              pa.array(secrets, pa.list_(kind))], names=["doc_id", "text", "secrets"])
+            yield with_columns(part, secrets=pa.array(secrets, pa.list_(kind)))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, text string, secrets array<struct<kind: string, start: long, stop: long>>")
+    wide = docs.withColumns({"text": F.col("text").cast("string"), "secrets": F.lit(None).cast(
+        "array<struct<kind: string, start: long, stop: long>>")})
+    return wide.mapInArrow(run, wide.schema)
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:

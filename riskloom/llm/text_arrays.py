@@ -42,6 +42,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = stop
 
 
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """The batch with columns replaced, or added at the end."""
+    found = dict(zip(batch.schema.names, batch.columns)) | columns
+    return pa.RecordBatch.from_arrays(list(found.values()), names=list(found))
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column in one array, and where each row starts (one more than rows).
 
