@@ -37,7 +37,7 @@ class SketchSettings:
     band_width: int = 4       # registers per band
     base: float = 1.001       # ratio between the minima of neighbouring register values
     rate: float = 20.0        # rate of the exponential values
-    block: int = 1024         # most rows of a bucket on either side of one comparison
+    block: int = 256          # most rows of a bucket on either side of one comparison
     doubt: float = 14.0       # log-likelihood by which the least similarity may fall short of the best estimate
 
 
@@ -120,28 +120,35 @@ def sketches(docs: DataFrame, settings: SketchSettings) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def _shingle_sets(column: pa.Array, settings: SketchSettings) -> list[np.ndarray]:
+    data, rows = flat(column)
+    starts, ends, first = word_spans(data, rows)
+    words = span_hashes(data, starts, ends, fold_case=True)
+    return [shingles(words[first[i]:first[i + 1]], settings.words) for i in range(len(column))]
+
+
+def overlap_enough(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct hashes share at least ``percent`` of their union."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    merged = np.concatenate((left, right))
+    merged.sort(kind="stable")
+    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return 100 * common >= percent * (len(merged) - common)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
     """Keep the pairs (a, b) whose full shingle sets overlap enough; ``texts`` has their doc_id and text."""
     def sets(column: pa.Array, ids: np.ndarray) -> dict[int, np.ndarray]:
         _, where = np.unique(ids, return_index=True)
-        data, rows = flat(column.take(pa.array(where)))
-        starts, ends, first = word_spans(data, rows)
-        words = span_hashes(data, starts, ends, fold_case=True)
-        return {int(ids[w]): shingles(words[first[i]:first[i + 1]], settings.words) for i, w in enumerate(where)}
+        return dict(zip(ids[where].tolist(), _shingle_sets(column.take(pa.array(where)), settings)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(slices(batches, "text_a", 1 << 22), "text_b", 1 << 22):
             a, b = part.column("a").to_numpy(), part.column("b").to_numpy()
             left, right = sets(part.column("text_a"), a), sets(part.column("text_b"), b)
-            keep = np.zeros(len(a), bool)
-            for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
-                x, y = left[x], right[y]
-                if 100 * min(len(x), len(y)) < settings.percent * max(len(x), len(y)):
-                    continue
-                merged = np.concatenate((x, y))
-                merged.sort(kind="stable")
-                common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                keep[i] = 100 * common >= settings.percent * (len(merged) - common)
+            keep = np.array([overlap_enough(left[x], right[y], settings.percent)
+                             for x, y in zip(a.tolist(), b.tolist())], bool)
             yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], names=["a", "b"])
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -149,12 +156,14 @@ def confirm(pairs: DataFrame, texts: DataFrame, settings: SketchSettings) -> Dat
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _pairs_between_components(members: DataFrame, sketched: DataFrame, settings: SketchSettings) -> DataFrame:
-    """Pairs of one bucket that may be similar but are not yet in one component.
+def _links_between_components(members: DataFrame, sketched: DataFrame, texts: DataFrame,
+                              settings: SketchSettings) -> DataFrame:
+    """Links (a, b) inside buckets between documents that are not yet in one component.
 
     ``members`` has key, doc_id, first (the bucket's smallest document, already
     compared with all others) and label. In each bucket the rows outside its
-    largest component meet all rows, in blocks of bounded size.
+    largest component meet all rows, in blocks of bounded size, where full sets
+    decide at once: a document needs one link to a component, not all of them.
     """
     sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))
     buckets = (sizes.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("labels"),
@@ -163,8 +172,8 @@ def _pairs_between_components(members: DataFrame, sketched: DataFrame, settings:
                .filter("labels > 1 AND n > 2")
                .select("key", "main", F.ceil(F.col("n") / settings.block).cast("int").alias("blocks"),
                        F.ceil((F.col("n") - F.col("largest")) / settings.block).cast("int").alias("outer_blocks")))
-    rows = (members.join(buckets, "key").join(sketched.select("doc_id", "n_shingles", "registers"), "doc_id")
-            .withColumn("slot", F.abs(F.xxhash64("doc_id"))))
+    rows = (members.join(buckets, "key").join(sketched.select("doc_id", "n_shingles", "registers", "bands"), "doc_id")
+            .join(texts, "doc_id").withColumn("slot", F.abs(F.xxhash64("doc_id"))))
     every = rows.select("*", F.lit(False).alias("outer"), (F.col("slot") % F.col("blocks")).cast("int").alias("i"),
                         F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("j"))
     outer = (rows.filter("label != main")
@@ -179,26 +188,40 @@ def _pairs_between_components(members: DataFrame, sketched: DataFrame, settings:
         ids, labels = table.column("doc_id").to_numpy(), table.column("label").to_numpy()
         n, first = table.column("n_shingles").to_numpy().astype(np.float64), table.column("first").to_numpy()[0]
         registers = np.stack([np.frombuffer(x, np.uint16) for x in table.column("registers").to_pylist()])
-        inner = np.flatnonzero(~side)
-        found = []
-        for o in np.flatnonzero(side):
+        bands = np.stack(table.column("bands").to_numpy())
+        band = int(np.flatnonzero(bands[0] == table.column("key")[0].as_py())[0])
+        inner, open_ = np.flatnonzero(~side), {}
+        for o in np.flatnonzero(side & (ids != first)):
             rest = inner[(labels[inner] != labels[o]) & (ids[inner] != first)]
-            if ids[o] == first or len(rest) == 0:
-                continue
-            rest = rest[(registers[rest] == registers[o]).sum(axis=1) * 200 >= settings.percent * registers.shape[1]]
-            if len(rest) == 0:
-                continue
-            rest = rest[similar_enough(np.broadcast_to(registers[o], (len(rest), registers.shape[1])),
-                                       registers[rest], np.full(len(rest), n[o]), n[rest], settings)]
-            found.append(np.stack((np.minimum(ids[rest], ids[o]), np.maximum(ids[rest], ids[o]))))
+            rest = rest[~(bands[rest, :band] == bands[o, :band]).any(axis=1)]  # those met in an earlier band
+            equal = (registers[rest] == registers[o]).sum(axis=1)
+            likely = equal * 200 >= settings.percent * registers.shape[1]
+            rest = rest[likely][np.argsort(-equal[likely], kind="stable")]
+            if len(rest):
+                rest = rest[similar_enough(np.broadcast_to(registers[o], (len(rest), registers.shape[1])),
+                                           registers[rest], np.full(len(rest), n[o]), n[rest], settings)]
+            if len(rest):
+                open_[int(o)] = rest
+        if not open_:
+            return None
+        needed = np.unique(np.concatenate([[o, *rest] for o, rest in open_.items()]))
+        sets = dict(zip(needed.tolist(), _shingle_sets(
+            table.column("text").take(pa.array(needed)).combine_chunks(), settings)))
+        found = []
+        for o, rest in open_.items():
+            linked: set[int] = set()
+            for r in rest.tolist():
+                if labels[r] not in linked and overlap_enough(sets[o], sets[r], settings.percent):
+                    linked.add(labels[r])
+                    found.append((ids[o], ids[r]))
         if not found:
             return None
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        a, b = np.array(found).T
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    columns = ["key", "i", "j", "doc_id", "label", "first", "n_shingles", "registers", "outer"]
+    columns = ["key", "i", "j", "doc_id", "label", "first", "n_shingles", "registers", "bands", "text", "outer"]
     return map_groups(every.select(columns).union(outer.select(columns)), ["key", "i", "j"], compare,
-                      "a long, b long").distinct()
+                      "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SketchSettings = SketchSettings()) -> DataFrame:
@@ -227,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SketchSettings = SketchSett
     found = connected_components(confirm(star, texts, settings))
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", "first", F.coalesce("component", "doc_id").alias("label"))
-    more = confirm(_pairs_between_components(labelled, sketched, settings), texts, settings)
+    more = _links_between_components(labelled, sketched, texts, settings)
     links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     final = connected_components(links).withColumnRenamed("node", "class_id")
     named = classes.join(final, "class_id", "left").select(
