@@ -3,7 +3,8 @@
 A long text is cut into overlapping chunks, and each chunk is split into words
 from its own start. Splitting looks only forward, so from the first boundary
 that two neighbours share in their overlap both would go on alike: there the
-text is cut, and the pieces are encoded independently. Decoding joins the raw
+text is cut, and the pieces are encoded independently. Cuts never follow white
+space, whose splitting depends on what comes next. Decoding joins the raw
 bytes of the tokens.
 """
 
@@ -53,7 +54,8 @@ def cut_text(text: str, settings: ChunkSettings = ChunkSettings()) -> list[str]:
     for start in range(settings.size, len(text), settings.size):
         stop = min(len(text), start + settings.overlap)
         right = set(_boundaries(text, start, stop, pattern))
-        common = [x for x in _boundaries(text, begin, stop, pattern) if x in right and x > cuts[-1]]
+        common = [x for x in _boundaries(text, begin, stop, pattern) if x in right and x > cuts[-1]
+                  and not text[x - 1].isspace()]
         if common:
             cuts.append(common[0])
             begin = common[0]

@@ -35,7 +35,7 @@ def line_chunks(data: np.ndarray, rows: np.ndarray, rules: ChunkRules) -> tuple[
     ends[1:] |= (data[1:] == 0x20) & stop[data[:-1]]
     starts = np.union1d(rows[:-1], np.flatnonzero(ends) + 1)
     starts = starts[starts < len(data)]
-    closes = np.append(starts[1:], len(data))
+    closes = np.append(starts[1:], len(data))[:len(starts)]
     closes = closes - ends[closes - 1]
     words = word_spans(data, rows)[0]
     inked = np.searchsorted(words, closes) > np.searchsorted(words, starts)

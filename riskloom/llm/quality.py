@@ -60,7 +60,7 @@ def _counts(data: np.ndarray, rows: np.ndarray, rules: QualityRules) -> list[np.
 
     opens = np.union1d(rows[:-1], np.flatnonzero(data == 0x0A) + 1)
     opens = opens[opens < len(data)]
-    closes = np.append(opens[1:], len(data))
+    closes = np.append(opens[1:], len(data))[:len(opens)]
     closes = closes - (data[closes - 1] == 0x0A)
     inked = np.searchsorted(starts, closes) > np.searchsorted(starts, opens)
     opens, closes = opens[inked], closes[inked]
