@@ -16,7 +16,7 @@ from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.secret_scan import find_secrets, redact
-from riskloom.session import scratch_path
+from riskloom.session import configure, scratch_path
 from riskloom.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,29 +24,34 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told: no text, no letter, or no language that is likelier than not."""
+    configure(spark)
     predicted = predict_languages(docs, fit_network(docs))
     return predicted.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(COLUMNS)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out passages that an earlier document has; drop documents of which nothing is left."""
+    configure(spark)
     cleaned = remove_shared_passages(docs).filter("size(removed) = 0 OR text != ''")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    configure(spark)
     kept = near_duplicate_groups(docs).filter("kept OR doc_id IS NULL").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mark."""
+    configure(spark)
     return redact(find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut and join the documents into training sequences."""
+    configure(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

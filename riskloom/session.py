@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # Constraint propagation is off: the event-contract projection has hundreds of
 # derived columns, and inferring constraints over them dominates planning
 # (minutes per query) while adding nothing the explicit filters lack.
+# Batches handed to Python are bounded in bytes, as rows can hold long texts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
