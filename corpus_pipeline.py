@@ -23,10 +23,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text, no letter, or no language that is likelier than not."""
+    """Drop documents whose language can't be told, as they have no letter."""
     configure(spark)
     predicted = predict_languages(docs, fit_network(docs))
-    return predicted.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(COLUMNS)
+    return predicted.filter(F.col("lang_pred") != UNDETERMINED).select(COLUMNS)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
