@@ -443,13 +443,15 @@ def build_features(timeline: DataFrame, profiles: DataFrame, deny_list: DataFram
                    merchants: DataFrame, targets: DataFrame | None = None,
                    lookback_days: int = LOOKBACK_DAYS, limit: int = HISTORY_LIMIT,
                    chunk_rows: int | None = None, declared_trust: str | None = None,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, device_uses: DataFrame | None = None) -> DataFrame:
     """All 29 features, one row per payment of ``targets`` (default: every timeline row).
 
     ``timeline`` is every payment the features may look at (stored history plus
     the payments being scored); ``targets`` are the payments to describe, with
     the timeline columns and optionally a declared ``trust_status``. Extra
-    ``keep`` columns of ``targets`` are carried through.
+    ``keep`` columns of ``targets`` are carried through. A device counts as known
+    however long ago it was used, so when ``timeline`` holds recent payments only,
+    ``device_uses`` must hold device, account and time of all payments.
     """
     base = timeline.select(*TIMELINE_COLUMNS)
     cust = customer_features(base, lookback_days, limit, chunk_rows)
@@ -458,8 +460,9 @@ def build_features(timeline: DataFrame, profiles: DataFrame, deny_list: DataFram
              "transaction_time"] + ([declared_trust] if declared_trust else []) + list(keep or [])
     carry = list(dict.fromkeys(carry))
     rows = tgt.select(*carry).join(cust, "event_id")
-    rows = device_first_seen(rows, base)
-    rows = device_sharing(rows, base)
+    uses = base if device_uses is None else device_uses
+    rows = device_first_seen(rows, uses)
+    rows = device_sharing(rows, uses)
     rows = device_deny_status(rows, deny_list, declared_trust)
     declared_new = F.coalesce(F.col(declared_trust) == "new", F.lit(False)) if declared_trust else F.lit(False)
     rows = rows.withColumn("device_is_new", declared_new | ~F.col("device_first_seen_known"))

@@ -44,8 +44,8 @@ def scoring_timeline(history: DataFrame, new_rows: DataFrame, lookback_days: int
     """History that can matter for the new payments, plus the new payments.
 
     Customer features only look back ``lookback_days`` from the earliest new
-    payment, so older rows are pruned by a pushed-down time filter; device
-    features use all history through their own aggregates.
+    payment, so older rows are pruned by a pushed-down time filter. Device
+    features need all payments; they must not be computed from this table.
     """
     start = new_rows.agg(F.min("transaction_time")).first()[0]
     new_part = new_rows.select(*features.TIMELINE_COLUMNS)
@@ -59,9 +59,9 @@ def scoring_timeline(history: DataFrame, new_rows: DataFrame, lookback_days: int
 def normal_training_rows(history: DataFrame, labels: DataFrame, pool_rows: int) -> DataFrame:
     """A hash-ranked pool of stored payments not labelled as fraud, for training."""
     fraud = labels.where(F.col("is_fraud")).select("transaction_id").distinct()
-    return (history.join(fraud, "transaction_id", "left_anti")
-            .withColumn("_h", F.xxhash64(F.lit(TRAINING_POOL_SEED), F.col("event_id")))
-            .orderBy("_h", "event_id").limit(pool_rows).drop("_h"))
+    ranked = (history.join(fraud, "transaction_id", "left_anti")
+              .withColumn("_h", F.xxhash64(F.lit(TRAINING_POOL_SEED), F.col("event_id"))))
+    return anomaly.lowest_hashes(ranked, "_h", pool_rows).drop("_h")
 
 
 def fit_model(vectors: DataFrame, trees: int = 100, max_samples: int = 256, seed: int = 42) -> Model:
@@ -108,7 +108,8 @@ def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, d
     whose features come out of the same feature pass as the new payments'.
     """
     new_rows = materialize(new_payment_rows(messages, history))
-    timeline = scoring_timeline(history, new_rows, lookback_days)
+    columns = features.TIMELINE_COLUMNS
+    payments = history.select(*columns).unionByName(new_rows.select(*columns))
     targets = new_rows.withColumn("_new", F.lit(True))
     model = None
     if use_model:
@@ -117,10 +118,13 @@ def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, d
                 .withColumn("trust_status", F.lit(None).cast("string"))
                 .withColumn("_new", F.lit(False)))
         targets = targets.unionByName(pool, allowMissingColumns=True)
-        timeline = timeline.unionByName(pool.select(*features.TIMELINE_COLUMNS)).dropDuplicates(["event_id"])
+        timeline = payments  # training rows come from all of history, and so do the payments before them
+    else:
+        timeline = scoring_timeline(history, new_rows, lookback_days)
     feats = features.build_features(timeline, profiles, deny_list, merchants,
                                     targets=targets, limit=limit, lookback_days=lookback_days,
-                                    declared_trust="trust_status", keep=["_new"])
+                                    declared_trust="trust_status", keep=["_new"],
+                                    device_uses=payments.select("device_id", "account_id", "transaction_time"))
     feats = feats.join(targets.drop("trust_status", "_new"), "event_id")
     vectors = materialize(anomaly.vectorize(feats, keep=feats.columns))
     if use_model:

@@ -269,7 +269,7 @@ def top_deviations(spark, root):
 
 def model_artifact_roundtrip(spark, root):
     vectors = _history_vectors(spark, root, normal_only=True)
-    model = jobs.fit_model(vectors, trees=10)
+    model = jobs.fit_model(vectors)
     path = scratch_path(spark, "model")
     anomaly.save_model(spark, path, spark.createDataFrame(model.nodes), model.anchors, model.stats, model.version)
     loaded = anomaly.load_model(spark, path)
