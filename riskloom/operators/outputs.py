@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.writer import append_rows
+
 SCORED_TOPIC = "transactions.scored"
 ALERT_TOPIC = "fraud.alerts"
 SCORED_EVENT_TYPE = "transaction.scored"
-ALERT_EVENT_TYPE = "fraud.alert"
+ALERT_EVENT_TYPE = "fraud.alert.created"
+DEAD_LETTER_TOPIC = "transactions.dead-letter"
+DEAD_LETTER_EVENT_TYPE = "transaction.validation_failed"
+TOPIC_OF = {SCORED_EVENT_TYPE: SCORED_TOPIC, ALERT_EVENT_TYPE: ALERT_TOPIC, DEAD_LETTER_EVENT_TYPE: DEAD_LETTER_TOPIC}
 SCHEMA_VERSION = "1.0"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -93,15 +98,62 @@ def publish_alert_events(decisions: DataFrame) -> DataFrame:
         "created_at", F.to_json(value, JSON_OPTIONS).alias("value"))
 
 
-def to_kafka_rows(messages: DataFrame, id_col: str) -> DataFrame:
-    """Kafka sink columns: topic, key, value and headers (event id and payload type)."""
-    headers = F.array(
-        F.struct(F.lit("event-id").alias("key"), F.col(id_col).cast("binary").alias("value")),
-        F.struct(F.lit("content-type").alias("key"), F.lit("application/json").cast("binary").alias("value")),
-        F.struct(F.lit("topic").alias("key"), F.col("topic").cast("binary").alias("value")),
-        F.struct(F.lit("outbox-id").alias("key"), F.col(id_col).cast("binary").alias("value")),
-    )
-    return messages.select("topic", F.col("msg_key").alias("key"), "value", headers.alias("headers"))
+def _message(event_id: Column, outbox_id: Column, topic: str, event_type: str, key: Column, value: Column) -> list[Column]:
+    headers = {"content-type": F.lit("application/json"), "event-id": event_id, "event-type": F.lit(event_type),
+               "schema-version": F.lit(SCHEMA_VERSION), "outbox-id": outbox_id}
+    return [outbox_id.alias("outbox_id"), F.lit(topic).alias("topic"), key.alias("msg_key"),
+            F.lit(event_type).alias("event_type"),
+            F.create_map(*[part for name, held in headers.items() for part in (F.lit(name), held)]).alias("headers"),
+            value.alias("value")]
+
+
+def decision_messages(decisions: DataFrame) -> DataFrame:
+    """The scored message of every decision and the alert message of every medium or high one, with headers."""
+    scored, alerts = publish_scored_events(decisions), publish_alert_events(decisions)
+    outbox = F.lit("OUTBOX-")
+    return scored.select(*_message(F.col("out_event_id"), F.concat(outbox, "out_event_id"), SCORED_TOPIC,
+                                   SCORED_EVENT_TYPE, F.col("msg_key"), F.col("value"))).unionByName(
+        alerts.select(*_message(F.col("alert_id"), F.concat(outbox, "alert_id"), ALERT_TOPIC,
+                                ALERT_EVENT_TYPE, F.col("msg_key"), F.col("value"))))
+
+
+def dead_letter_messages(dead_letters: DataFrame) -> DataFrame:
+    """One message per dead letter, named after its source position so that every run gives the same id."""
+    source = F.concat_ws(":", F.lit("source"), "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    event_id = F.concat(F.lit("DEAD-"), source)
+    value = _sorted_struct({
+        "event_id": event_id, "event_time": F.col("published_at"), "event_type": F.lit(DEAD_LETTER_EVENT_TYPE),
+        "schema_version": F.lit(SCHEMA_VERSION),
+        **{name: F.col(name) for name in ("error_paths", "original_event_id", "original_payload",
+                                          "original_payload_encoding", "topic", "partition", "offset")}})
+    key = F.when(F.col("original_event_id") != "", F.col("original_event_id")).otherwise(source)
+    return dead_letters.select(*_message(event_id, F.concat(F.lit("OUTBOX-"), source), DEAD_LETTER_TOPIC,
+                                         DEAD_LETTER_EVENT_TYPE, key, F.to_json(value, JSON_OPTIONS)))
+
+
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """The same messages; one whose payload is of a type that doesn't belong on its topic fails the job."""
+    payload_type = F.get_json_object("value", "$.event_type")
+    belongs = F.lit(False)
+    for event_type, topic in TOPIC_OF.items():
+        belongs = belongs | ((F.col("topic") == topic) & (payload_type == event_type))
+    fits = F.coalesce(belongs & (payload_type == F.col("event_type")), F.lit(False))
+    refused = F.raise_error(F.concat_ws(" ", F.lit("payload type doesn't belong on topic"), "topic", "outbox_id"))
+    return messages.withColumn("value", F.when(fits, F.col("value")).otherwise(refused.cast("string")))
+
+
+def send(messages: DataFrame, folder: str) -> DataFrame:
+    """Write messages to one folder per topic, each outbox id once however often this runs; return all that were sent.
+
+    The stored messages are the record of what was sent, so no stop can fall between sending and recording.
+    """
+    return append_rows(checked_messages(messages.dropDuplicates(["outbox_id"])), folder, ["outbox_id"], ["topic"])
+
+
+def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Spark's Kafka sink takes."""
+    headers = F.transform(F.map_entries("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("binary").alias("value")))
+    return checked_messages(messages).select("topic", F.col("msg_key").alias("key"), "value", headers.alias("headers"))
 
 
 ZONED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:[0-9]{2})$"

@@ -1,33 +1,25 @@
 """End-to-end jobs built from the operators.
 
-``score_payments`` is the scoring pipeline as one lazy plan: validate and
-deduplicate new messages, compute point-in-time features against stored
-history (new payments see earlier new payments of the same batch), apply the
-rules and the anomaly model, decide and explain. Its outputs -- decisions,
-alerts, scored events, history rows -- are all projections of that plan.
+``score_and_store`` is the scoring pipeline: validate and deduplicate new
+messages, compute point-in-time features against stored history (new payments
+see earlier new payments of the same batch), apply the rules and a saved
+anomaly model, decide, explain, and store decisions, alerts, output messages
+and history. Training, backtests and drift use the same features.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import anomaly, decisions, features, ingest, rules
+from riskloom.functions.percentiles import exact_percentiles
+from riskloom.operators import anomaly, decisions, features, ingest, outputs, rules
+from riskloom.operators.models import Model, fit_model, save_model, score_vectors
 from riskloom.session import materialize
 from riskloom.sources.tables import Store
-
-MODEL_VERSION = "iforest-riskloom-1"
-TRAINING_POOL_SEED = 42
-
-
-@dataclass
-class Model:
-    nodes: DataFrame | list
-    anchors: DataFrame
-    stats: DataFrame
-    version: str = MODEL_VERSION
+from riskloom.sources.writer import append_rows
 
 
 def new_payment_rows(messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -56,37 +48,22 @@ def scoring_timeline(history: DataFrame, new_rows: DataFrame, lookback_days: int
     return recent.unionByName(new_part)
 
 
-def normal_training_rows(history: DataFrame, labels: DataFrame, pool_rows: int) -> DataFrame:
-    """A hash-ranked pool of stored payments not labelled as fraud, for training."""
-    fraud = labels.where(F.col("is_fraud")).select("transaction_id").distinct()
-    ranked = (history.join(fraud, "transaction_id", "left_anti")
-              .withColumn("_h", F.xxhash64(F.lit(TRAINING_POOL_SEED), F.col("event_id"))))
-    return anomaly.lowest_hashes(ranked, "_h", pool_rows).drop("_h")
-
-
-def fit_model(vectors: DataFrame, trees: int = 100, max_samples: int = 256, seed: int = 42) -> Model:
-    """Forest, calibration anchors (from the training scores) and robust statistics."""
-    nodes = anomaly.train_forest(vectors, trees=trees, max_samples=max_samples, seed=seed).collect()
-    scored = anomaly.score_forest(vectors, nodes)
-    anchors = anomaly.fit_calibration(scored)
-    stats = anomaly.fit_robust_stats(vectors)
-    return Model(nodes, anchors, stats)
+def with_anomaly(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the model's raw score, contribution and level to rows with a ``vector``."""
+    points = anomaly.anomaly_points_column(F.col("anomaly_raw_score"), [F.lit(float(a)) for a in model.anchors])
+    return (score_vectors(rows, model).withColumn("anomaly_contribution", points)
+            .withColumn("anomaly_level", anomaly.anomaly_level(F.col("anomaly_contribution"))))
 
 
-def decide(scored: DataFrame, model: Model | None, anomaly_on: bool = True) -> DataFrame:
+def decide(ruled: DataFrame, model: Model | None) -> DataFrame:
     """Rules already applied; add anomaly points, deviations, scores and explanation."""
-    if anomaly_on and model is not None:
-        raw = anomaly.score_forest(scored, model.nodes)
-        pts = anomaly.anomaly_points(raw, model.anchors)
-        devs = anomaly.top_deviations(pts.select("event_id", "vector", "points"), model.stats, points="points")
-        df = (pts.join(devs, "event_id")
-              .withColumn("anomaly_contribution", F.col("points"))
-              .withColumn("anomaly_level", F.col("level"))
-              .withColumn("anomaly_deviations", anomaly.deviation_labels(F.col("deviations")))
-              .withColumn("model_version", F.lit(model.version))
-              .drop("points", "level", "deviations"))
+    if model is not None:
+        scored = anomaly.top_deviations(with_anomaly(ruled, model), model.centres, model.scales,
+                                        points="anomaly_contribution")
+        df = (scored.withColumn("anomaly_deviations", anomaly.deviation_labels(F.col("deviations")))
+              .withColumn("model_version", F.lit(model.version)))
     else:
-        df = (scored.withColumn("anomaly_raw_score", F.lit(0.0))
+        df = (ruled.withColumn("anomaly_raw_score", F.lit(0.0))
               .withColumn("anomaly_contribution", F.lit(0))
               .withColumn("anomaly_level", F.lit("normal"))
               .withColumn("anomaly_deviations", F.array().cast("array<string>"))
@@ -98,40 +75,18 @@ def decide(scored: DataFrame, model: Model | None, anomaly_on: bool = True) -> D
     return df.withColumn("explanation", decisions.explanation(df))
 
 
-def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, deny_list: DataFrame,
-                 merchants: DataFrame, labels: DataFrame | None = None, ruleset: rules.Ruleset | None = None,
-                 use_model: bool = True, trees: int = 100, lookback_days: int = features.LOOKBACK_DAYS,
-                 limit: int = features.HISTORY_LIMIT, pool_rows: int = 25600) -> DataFrame:
-    """Decision rows for the accepted new payments among ``messages``.
-
-    With ``use_model`` the forest is fitted on a pool of normal stored payments
-    whose features come out of the same feature pass as the new payments'.
-    """
-    new_rows = materialize(new_payment_rows(messages, history))
+def score_frames(new_rows: DataFrame, history: DataFrame, profiles: DataFrame, deny_list: DataFrame,
+                 merchants: DataFrame, model: Model | None = None, ruleset: rules.Ruleset | None = None,
+                 lookback_days: int = features.LOOKBACK_DAYS, limit: int = features.HISTORY_LIMIT) -> DataFrame:
+    """Decision rows for ``new_rows`` (see :func:`new_payment_rows`), by rules alone if there is no ``model``."""
     columns = features.TIMELINE_COLUMNS
     payments = history.select(*columns).unionByName(new_rows.select(*columns))
-    targets = new_rows.withColumn("_new", F.lit(True))
-    model = None
-    if use_model:
-        pool = (normal_training_rows(history, labels, pool_rows)
-                .select(*features.TIMELINE_COLUMNS)
-                .withColumn("trust_status", F.lit(None).cast("string"))
-                .withColumn("_new", F.lit(False)))
-        targets = targets.unionByName(pool, allowMissingColumns=True)
-        timeline = payments  # training rows come from all of history, and so do the payments before them
-    else:
-        timeline = scoring_timeline(history, new_rows, lookback_days)
-    feats = features.build_features(timeline, profiles, deny_list, merchants,
-                                    targets=targets, limit=limit, lookback_days=lookback_days,
-                                    declared_trust="trust_status", keep=["_new"],
+    feats = features.build_features(scoring_timeline(history, new_rows, lookback_days), profiles, deny_list, merchants,
+                                    targets=new_rows, limit=limit, lookback_days=lookback_days,
+                                    declared_trust="trust_status",
                                     device_uses=payments.select("device_id", "account_id", "transaction_time"))
-    feats = feats.join(targets.drop("trust_status", "_new"), "event_id")
-    vectors = materialize(anomaly.vectorize(feats, keep=feats.columns))
-    if use_model:
-        model = fit_model(vectors.where(~F.col("_new")).select("event_id", "vector"), trees=trees)
-    new = vectors.where(F.col("_new"))
-    ruled = rules.apply_rules(new, ruleset)
-    decided = decide(ruled, model, anomaly_on=use_model)
+    feats = feats.join(new_rows.drop("trust_status"), "event_id")
+    decided = decide(rules.apply_rules(anomaly.vectorize(feats, keep=feats.columns), ruleset), model)
     return decided.select(
         F.concat(F.lit("event:"), F.col("event_id")).alias("record_id"),
         F.col("event_id").alias("input_event_id"), "transaction_id", "customer_id", "amount_minor",
@@ -145,18 +100,38 @@ def score_frames(messages: DataFrame, history: DataFrame, profiles: DataFrame, d
     )
 
 
-def score_payments(spark: SparkSession, root: str, ruleset: rules.Ruleset | None = None,
-                   use_model: bool = True, trees: int = 100, **kwargs) -> DataFrame:
-    """Decision rows for the new payments in ``root``'s ``payment_messages``."""
+def score_and_store(messages: DataFrame, history: DataFrame, profiles: DataFrame, deny_list: DataFrame,
+                    merchants: DataFrame, folder: str, model: Model | None = None,
+                    ruleset: rules.Ruleset | None = None) -> DataFrame:
+    """Score new payments and add decisions, alerts, output messages and history to the tables in ``folder``.
+
+    Messages and alerts come from the stored decisions, and history is written
+    last: a run repeated after a stop midway scores the same payments and adds
+    only what is missing. Returns all stored decisions.
+    """
+    new_rows = materialize(new_payment_rows(messages, history))
+    decided = append_rows(score_frames(new_rows, history, profiles, deny_list, merchants, model, ruleset),
+                          os.path.join(folder, "decisions"), ["record_id"])
+    ours = decided.join(new_rows.select(F.col("event_id").alias("input_event_id")), "input_event_id", "left_semi")
+    append_rows(outputs.alerts_of(ours), os.path.join(folder, "alerts"), ["alert_id"])
+    outputs.send(outputs.decision_messages(ours), os.path.join(folder, "outbox"))
+    append_rows(new_rows.select(*ingest.HISTORY_COLUMNS), os.path.join(folder, "history"), ["event_id"])
+    return decided
+
+
+def score_payments(spark: SparkSession, root: str, folder: str, model: Model) -> DataFrame:
+    """Score the new payments in ``root``'s ``payment_messages`` and store the results in ``folder``."""
     st = Store(spark, root)
-    return score_frames(st.payment_messages, st.payment_history.select(*features.TIMELINE_COLUMNS),
-                        st.customer_profiles, st.device_deny_list, st.merchant_risk, st.fraud_labels,
-                        ruleset=ruleset, use_model=use_model, trees=trees, **kwargs)
+    return score_and_store(st.payment_messages, st.payment_history, st.customer_profiles, st.device_deny_list,
+                           st.merchant_risk, folder, model)
 
 
 def review_queue(spark: SparkSession, root: str, ruleset: rules.Ruleset | None = None) -> DataFrame:
     """Which new payments need review and why: rules only, anomaly 0, highest score first."""
-    scored = score_payments(spark, root, ruleset=ruleset, use_model=False)
+    st = Store(spark, root)
+    new_rows = materialize(new_payment_rows(st.payment_messages, st.payment_history))
+    scored = score_frames(new_rows, st.payment_history, st.customer_profiles, st.device_deny_list, st.merchant_risk,
+                          ruleset=ruleset)
     return scored.select("transaction_id", "customer_id", "final_score", "effective_category",
                          "recommended_action", "hit_rules", "rule_override_action").orderBy(
         F.col("final_score").desc(), F.col("transaction_id"))
@@ -169,26 +144,44 @@ def history_features(spark: SparkSession, root: str, limit: int = features.HISTO
                                    st.merchant_risk, limit=limit)
 
 
-def train_model_job(spark: SparkSession, root: str, trees: int = 100, path: str | None = None) -> DataFrame:
-    """Features from history, vectors of normal payments, forest, calibration and
-    statistics; saved under ``path`` when given. Returns one summary row per
-    anchor and feature statistic, tagged by kind."""
+def normal_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs of all stored payments that no label calls fraud."""
     st = Store(spark, root)
-    feats = history_features(spark, root)
-    fraud = st.fraud_labels.where(F.col("is_fraud")).select("transaction_id").distinct()
-    normal = (feats.join(st.payment_history.select("event_id", "transaction_id"), "event_id")
-              .join(fraud, "transaction_id", "left_anti"))
-    vectors = materialize(anomaly.vectorize(normal))
-    model = fit_model(vectors, trees=trees)
-    if path:
-        nodes_df = spark.createDataFrame(model.nodes)
-        anomaly.save_model(spark, path, nodes_df, model.anchors, model.stats, model.version)
-    anchors = model.anchors.select(F.lit("anchors").alias("kind"), F.lit(None).cast("string").alias("feature"),
-                                   F.to_json(F.struct("p50", "p90", "p97", "p995", "p100", "n")).alias("value"))
-    stats = model.stats.select(F.lit("feature").alias("kind"), "feature",
-                               F.to_json(F.struct("position", "centre", "scale")).alias("value"))
-    trees_row = spark.createDataFrame([("forest", None, f'{{"trees": {trees}, "nodes": {len(model.nodes)}}}')],
-                                      "kind string, feature string, value string")
-    return anchors.unionByName(stats).unionByName(trees_row)
-
-
+    fraud = st.fraud_labels.where(F.col("is_fraud")).select("transaction_id")
+    normal = st.payment_history.select("event_id", "transaction_id").join(fraud, "transaction_id", "left_anti")
+    return materialize(anomaly.vectorize(history_features(spark, root)).join(normal.select("event_id"), "event_id"))
+
+
+def train_model_job(spark: SparkSession, root: str, folder: str, trees: int = 100) -> DataFrame:
+    """Fit a model on the normal stored payments, save it in ``folder`` and return its row there."""
+    model = fit_model(normal_vectors(spark, root), trees=trees)
+    save_model(spark, model, folder)
+    return Store(spark, folder).anomaly_models.where(F.col("model_version") == model.version)
+
+
+def backtest(spark: SparkSession, root: str, model: Model) -> DataFrame:
+    """Re-score every stored payment with ``model`` and show which decisions would change."""
+    ruled = rules.apply_rules(history_features(spark, root))
+    keep = ["event_id", "rules_contribution", "rule_override_action"]
+    decided = decisions.combine_and_decide(with_anomaly(anomaly.vectorize(ruled, keep=keep), model))
+    stored = Store(spark, root).risk_decisions.select("record_id", F.col("effective_category").alias("stored_category"))
+    move = decisions.category_rank(F.col("category")) - decisions.category_rank(F.col("stored_category"))
+    return (decided.withColumn("record_id", F.concat(F.lit("event:"), F.col("event_id")))
+            .join(stored, "record_id", "left").select(
+                "event_id", F.round("anomaly_raw_score", 8).alias("anomaly_raw_score"), "anomaly_contribution",
+                "anomaly_level", "rules_contribution", "final_score", "category", "stored_category",
+                F.when(move > 0, "raised").when(move < 0, "lowered").when(move == 0, "same").alias("change")))
+
+
+def model_drift(spark: SparkSession, root: str, model: Model) -> DataFrame:
+    """Each month's median of every model input, and how far it is from the model's training data."""
+    months = Store(spark, root).payment_history.select("event_id", F.date_format("transaction_time", "yyyy-MM").alias("month"))
+    values = (anomaly.vectorize(history_features(spark, root)).join(months, "event_id")
+              .select("month", F.posexplode("vector").alias("position", "value")))
+    medians = exact_percentiles(values, "value", [0.5], keys=["month", "position"], names=["median"])
+
+    def of_feature(values: list) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("position") + 1)
+
+    return medians.select("month", of_feature(anomaly.FEATURE_NAMES).alias("feature"), F.col("n").alias("payments"), "median",
+                          ((F.col("median") - of_feature(model.centres)) / of_feature(model.scales)).alias("shift"))

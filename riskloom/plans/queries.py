@@ -18,6 +18,7 @@ from riskloom.operators import (
     features,
     ingest,
     investigate,
+    models,
     monitoring,
     outputs,
     rules,
@@ -27,9 +28,14 @@ from riskloom.plans import jobs
 from riskloom.session import materialize, scratch_path
 from riskloom.sources import messages as msg_sources
 from riskloom.sources.tables import Store
+from riskloom.sources.writer import append_rows, write_table
 from riskloom.streaming import jobs as streams
 
 
+#: The saved model that scoring uses.
+MODEL_VERSION = "iforest-2026.02.1"
+
+
 def _st(spark: SparkSession, root: str) -> Store:
     return Store(spark, root)
 
@@ -54,7 +60,8 @@ def validate_payment_events(spark, root):
 
 
 def quarantine_dead_letters(spark, root):
-    return validation.dead_letters(_st(spark, root).payment_messages).drop("published_at", "msg_key")
+    letters = validation.dead_letters(_st(spark, root).payment_messages).drop("published_at", "msg_key")
+    return append_rows(letters, scratch_path(spark, "dead-letters"), validation.POSITION)
 
 
 def parse_valid_events(spark, root):
@@ -75,7 +82,9 @@ def quarantine_reused_transactions(spark, root):
 
 def append_history(spark, root):
     st = _st(spark, root)
-    return ingest.append_history(st.payment_messages, st.payment_history)
+    rows = ingest.append_history(st.payment_messages, st.payment_history)
+    dated = rows.withColumn("transaction_date", F.to_date("transaction_time"))
+    return append_rows(dated, scratch_path(spark, "history"), ["event_id"], ["transaction_date"]).drop("transaction_date")
 
 
 def replayed_decisions(spark, root):
@@ -178,7 +187,7 @@ def auth_failures(spark, root):
 
 
 def build_features(spark, root):
-    return jobs.history_features(spark, root)
+    return write_table(jobs.history_features(spark, root), scratch_path(spark, "features"))
 
 
 # Rules, model and decisions.
@@ -223,28 +232,21 @@ def custom_ruleset_rules(spark, root):
         "event_id", "hit_rules", "rules_contribution", "rule_override_action", "ruleset_version")
 
 
-def _history_vectors(spark, root, normal_only=False):
-    st = _st(spark, root)
-    feats = jobs.history_features(spark, root)
-    if normal_only:
-        fraud = st.fraud_labels.where(F.col("is_fraud")).select("transaction_id").distinct()
-        feats = (feats.join(st.payment_history.select("event_id", "transaction_id"), "event_id")
-                 .join(fraud, "transaction_id", "left_anti"))
-    return materialize(anomaly.vectorize(feats))
+def _history_vectors(spark, root):
+    return materialize(anomaly.vectorize(jobs.history_features(spark, root)))
 
 
 def vectorize_features(spark, root):
-    return _history_vectors(spark, root)
+    return anomaly.vectorize(jobs.history_features(spark, root))
 
 
 def train_isolation_forest(spark, root):
-    return anomaly.train_forest(_history_vectors(spark, root, normal_only=True), trees=100)
+    return write_table(anomaly.train_forest(jobs.normal_vectors(spark, root)), scratch_path(spark, "forest"))
 
 
 def anomaly_scores(spark, root):
-    vectors = _history_vectors(spark, root)
-    nodes = anomaly.train_forest(_history_vectors(spark, root, normal_only=True), trees=100).collect()
-    return anomaly.score_forest(vectors, nodes).select("event_id", "anomaly_raw_score")
+    vectors = anomaly.vectorize(jobs.history_features(spark, root))
+    return models.score_vectors(vectors, models.load_model(spark, root, MODEL_VERSION)).drop("vector")
 
 
 def fit_calibration(spark, root):
@@ -264,24 +266,25 @@ def fit_robust_stats(spark, root):
 
 def top_deviations(spark, root):
     vectors = _history_vectors(spark, root)
-    return anomaly.top_deviations(vectors, anomaly.fit_robust_stats(vectors))
+    stats = sorted(anomaly.fit_robust_stats(vectors).collect(), key=lambda row: row.position)
+    return anomaly.top_deviations(vectors, [row.centre for row in stats], [row.scale for row in stats]).drop("vector")
 
 
 def model_artifact_roundtrip(spark, root):
-    vectors = _history_vectors(spark, root, normal_only=True)
-    model = jobs.fit_model(vectors)
-    path = scratch_path(spark, "model")
-    anomaly.save_model(spark, path, spark.createDataFrame(model.nodes), model.anchors, model.stats, model.version)
-    loaded = anomaly.load_model(spark, path)
-    trees = (loaded["nodes"].groupBy("tree").agg(F.count(F.lit(1)).alias("nodes"))
-             .select(F.lit("tree").alias("kind"), F.col("tree").cast("string").alias("item"),
-                     F.to_json(F.struct("nodes")).alias("value")))
-    anchors = loaded["anchors"].select(F.lit("anchors").alias("kind"), F.lit(None).cast("string").alias("item"),
-                                       F.to_json(F.struct("*")).alias("value"))
-    stats = loaded["stats"].select(F.lit("feature").alias("kind"), F.col("feature").alias("item"),
-                                   F.to_json(F.struct("position", "centre", "scale")).alias("value"))
-    return (trees.unionByName(anchors).unionByName(stats)
-            .withColumn("model_version", F.lit(loaded["metadata"]["model_version"])))
+    """Fit and save a model, load it again and list the trees that came back."""
+    folder = scratch_path(spark, "models")
+    version = jobs.train_model_job(spark, root, folder).first()["model_version"]
+    loaded = models.load_model(spark, folder, version)
+    return spark.createDataFrame([(version, i, len(tree["features"])) for i, tree in enumerate(loaded.trees)],
+                                 "model_version string, tree_id int, nodes int")
+
+
+def backtest_saved_model(spark, root):
+    return jobs.backtest(spark, root, models.load_model(spark, root, MODEL_VERSION))
+
+
+def model_drift(spark, root):
+    return jobs.model_drift(spark, root, models.load_model(spark, root, MODEL_VERSION))
 
 
 def combine_and_decide(spark, root):
@@ -297,7 +300,7 @@ def check_decisions(spark, root):
 
 
 def score_new_payments(spark, root):
-    return jobs.score_payments(spark, root)
+    return jobs.score_payments(spark, root, scratch_path(spark, "scoring"), models.load_model(spark, root, MODEL_VERSION))
 
 
 def review_queue_rules_only(spark, root):
@@ -305,15 +308,26 @@ def review_queue_rules_only(spark, root):
 
 
 def train_anomaly_model_job(spark, root):
-    return jobs.train_model_job(spark, root, path=scratch_path(spark, "trained-model"))
+    folder = scratch_path(spark, "models")
+    return jobs.train_model_job(spark, root, folder).withColumn("saved_in", F.lit(folder))
 
 
 def publish_scored_events(spark, root):
-    return outputs.publish_scored_events(_st(spark, root).risk_decisions)
+    decisions_ = _st(spark, root).risk_decisions
+    return append_rows(outputs.publish_scored_events(decisions_), scratch_path(spark, "scored-events"), ["out_event_id"])
 
 
 def publish_alert_events(spark, root):
-    return outputs.publish_alert_events(_st(spark, root).risk_decisions).drop("value")
+    st = _st(spark, root)
+    append_rows(_alerts(st), scratch_path(spark, "open-alerts"), ["alert_id"])
+    return append_rows(outputs.publish_alert_events(st.risk_decisions), scratch_path(spark, "alert-events"),
+                       ["alert_id"]).drop("value")
+
+
+def deliver_outputs(spark, root):
+    st = _st(spark, root)
+    letters = outputs.dead_letter_messages(validation.dead_letters(st.payment_messages))
+    return outputs.send(outputs.decision_messages(st.risk_decisions).unionByName(letters), scratch_path(spark, "outbox"))
 
 
 # Case management and audit.
@@ -329,34 +343,40 @@ def apply_assignments(spark, root):
 
 def apply_reviews(spark, root):
     st = _st(spark, root)
-    return cases.apply_reviews(_alerts(st), st.alert_actions)
+    reviews = materialize(cases.apply_reviews(_alerts(st), st.alert_actions))
+    append_rows(reviews.where("accepted"), scratch_path(spark, "review-history"), ["seq"])
+    return reviews
 
 
 def alert_state(spark, root):
     st = _st(spark, root)
-    return cases.alert_state(_alerts(st), st.alert_actions).select(
+    state = cases.alert_state(_alerts(st), st.alert_actions).select(
         "alert_id", "status", "assigned_to", "assigned_at", "created_at", "updated_at")
+    return write_table(state, scratch_path(spark, "alerts"))
 
 
 def upsert_profiles(spark, root):
     st = _st(spark, root)
-    return cases.upsert_profiles(st.customer_profiles, st.profile_updates)
+    return write_table(cases.upsert_profiles(st.customer_profiles, st.profile_updates), scratch_path(spark, "profiles"))
 
 
 def last_activity(spark, root):
     st = _st(spark, root)
-    return cases.last_activity(st.customer_profiles, st.payment_history).drop("normal_behavior", "updated_at")
+    profiles = write_table(cases.last_activity(st.customer_profiles, st.payment_history), scratch_path(spark, "profiles"))
+    return profiles.drop("normal_behavior", "updated_at")
 
 
 def register_versions(spark, root):
-    return cases.register_versions(None, cases.used_versions(_st(spark, root).risk_decisions))
+    used = cases.used_versions(_st(spark, root).risk_decisions)
+    return append_rows(used, scratch_path(spark, "versions"), ["kind", "version"])
 
 
 def audit_trail(spark, root):
     st = _st(spark, root)
     judged = cases.judged_actions(_alerts(st), st.alert_actions)
-    return cases.audit_trail(st.risk_decisions, validation.dead_letters(st.payment_messages), judged,
-                             st.profile_updates)
+    trail = cases.audit_trail(st.risk_decisions, validation.dead_letters(st.payment_messages), judged,
+                              st.profile_updates)
+    return append_rows(trail, scratch_path(spark, "audit"), ["audit_id"])
 
 
 def audit_snapshot(spark, root):
@@ -402,8 +422,11 @@ def average_precision(spark, root):
 
 def evaluation_report(spark, root):
     st = _st(spark, root)
-    return evaluation.evaluation_report(materialize(_cases(st)), st.risk_decisions,
-                                        evaluation.label_issues(st.fraud_labels, st.risk_decisions))
+    issues = evaluation.label_issues(st.fraud_labels, st.risk_decisions)
+    report = evaluation.evaluation_report(materialize(_cases(st)), st.risk_decisions, issues)
+    path = scratch_path(spark, "evaluation-report")
+    report.coalesce(1).write.json(path)  # a single row
+    return spark.read.schema(report.schema).json(path)
 
 
 def evaluation_by_version(spark, root):
@@ -411,6 +434,24 @@ def evaluation_by_version(spark, root):
     return evaluation.evaluation_by_version(_cases(st), st.risk_decisions)
 
 
+def _decided_cases(st: Store) -> DataFrame:
+    return evaluation.decided_cases(_cases(st), st.risk_decisions)
+
+
+def calibrate_thresholds(spark, root):
+    return evaluation.threshold_table(_decided_cases(_st(spark, root)))
+
+
+def rule_quality(spark, root):
+    return evaluation.rule_quality(materialize(_decided_cases(_st(spark, root))))
+
+
+def refresh_merchant_risk(spark, root):
+    st = _st(spark, root)
+    return write_table(evaluation.refreshed_merchant_risk(_decided_cases(st), st.payment_history, st.merchant_risk),
+                       scratch_path(spark, "merchant-risk"))
+
+
 # Investigation and dashboard.
 
 def list_transactions(spark, root):
@@ -500,7 +541,8 @@ def stream_history_append(spark, root):
 
 
 def stream_score(spark, root):
-    return streams.score_stream(spark, root, streams.StreamRun(spark, "stream-score"))
+    return streams.score_stream(spark, root, streams.StreamRun(spark, "stream-score"),
+                                models.load_model(spark, root, MODEL_VERSION))
 
 
 def stream_outputs_restart(spark, root):

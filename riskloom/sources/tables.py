@@ -23,6 +23,8 @@ TABLES = (
     "merchant_risk",
     "telemetry",
     "offset_samples",
+    "anomaly_models",
+    "anomaly_trees",
 )
 
 

@@ -21,6 +21,8 @@ def append_rows(rows: DataFrame, path: str, keys: list[str], partition_by: list[
         stored = spark.read.schema(rows.schema).parquet(path).select(*keys)
         same = [rows[key].eqNullSafe(stored[key]) for key in keys]
         rows = rows.join(stored, same, "left_anti")
+    if partition_by:  # few files for each folder, and several tasks for a large one
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*columns)
 
