@@ -128,7 +128,11 @@ def amount_order_statistics(groups: DataFrame) -> DataFrame:
         One bounded (customer, chunk) group at a time. History rows are sorted
         by (currency, position); a payment's members are the slice between
         its (currency, start) and (currency, h_end), found by binary search.
+        Both ends only move forward, so one sorted list of the amounts inside
+        serves all payments in turn.
         """
+        from bisect import bisect_left, insort
+
         import numpy as np
         import pandas as pd
 
@@ -138,21 +142,32 @@ def amount_order_statistics(groups: DataFrame) -> DataFrame:
         order = np.argsort(composite[is_hist], kind="stable")
         keys = composite[is_hist][order]
         raw = pdf["amount_minor"].to_numpy(dtype=np.int64)[is_hist][order]
-        amounts = raw.astype(np.float64)
         is_probe = pdf["is_probe"].to_numpy(dtype=bool)
         base = codes[is_probe].astype(np.int64) * (1 << 42)
         ends = np.searchsorted(keys, composite[is_probe], side="left")
         starts = np.searchsorted(keys, base + pdf["_h_start"].to_numpy(dtype=np.int64)[is_probe], side="left")
         starts30 = np.searchsorted(keys, base + pdf["_start_30d"].to_numpy(dtype=np.int64)[is_probe],
                                    side="left")
-        medians = np.full(len(ends), np.nan)
-        maxima = np.zeros(len(ends), dtype=np.int64)
-        for i in np.nonzero(ends > starts)[0]:
-            medians[i] = np.median(amounts[starts[i]:ends[i]])
-        for i in np.nonzero(ends > starts30)[0]:
-            maxima[i] = raw[starts30[i]:ends[i]].max()
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy()[is_probe], "_median": medians,
-                             "_recent_max": maxima})
+        amounts = raw.tolist()
+        forward = np.argsort(composite[is_probe], kind="stable").tolist()
+
+        def sliding(firsts, read, empty):
+            found, inside, low, high = [empty] * len(ends), [], 0, 0
+            for i in forward:
+                for amount in amounts[high:ends[i]]:
+                    insort(inside, amount)
+                for amount in amounts[low:firsts[i]]:
+                    del inside[bisect_left(inside, amount)]
+                low, high = int(firsts[i]), int(ends[i])
+                if inside:
+                    found[i] = read(inside)
+            return found
+
+        medians = sliding(starts, lambda v: (v[(len(v) - 1) // 2] + v[len(v) // 2]) / 2, np.nan)
+        maxima = sliding(starts30, lambda v: v[-1], 0)
+        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy()[is_probe],
+                             "_median": np.array(medians, dtype=float),
+                             "_recent_max": np.array(maxima, dtype=np.int64)})
 
     cols = ["customer_id", "chunk", "currency", "okey", "is_hist", "is_probe", "event_id",
             "amount_minor", "_h_start", "_start_30d"]
@@ -162,14 +177,16 @@ def amount_order_statistics(groups: DataFrame) -> DataFrame:
 
 
 def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
-                      limit: int = HISTORY_LIMIT, chunk_rows: int | None = None) -> DataFrame:
+                      limit: int = HISTORY_LIMIT, chunk_rows: int | None = None,
+                      amounts: bool = True) -> DataFrame:
     """History-based features for every row of ``timeline`` (one row per payment).
 
     ``timeline`` holds the payments (stored and new alike) with the columns of
     :data:`TIMELINE_COLUMNS`. Returns ``event_id`` with the amount, velocity,
     merchant-spread, travel, merchant-familiarity and authentication features,
     plus ``country_in_history`` / ``region_in_history`` / ``history_size`` for
-    :func:`unusual_location`.
+    :func:`unusual_location`. Without ``amounts`` the features that compare
+    amounts, which need medians, are left out.
 
     Each frame is evaluated twice, as the capped frame A (the ``limit`` rows
     before the payment, ordered by position) and as the time frame B. A first
@@ -274,9 +291,11 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     def in_history(last: str) -> Column:
         return F.coalesce(F.col(last) >= F.col("_h_start"), F.lit(False))
 
-    stats = amount_order_statistics(
-        g.withColumn("_start_30d", F.col("okey") - F.least(cnt_a, F.col(f"_cnt_b_{30 * MICROS_PER_DAY}"))))
-    probes = g.filter("is_probe").join(stats, "event_id", "left")
+    probes = g.filter("is_probe")
+    if amounts:
+        stats = amount_order_statistics(
+            g.withColumn("_start_30d", F.col("okey") - F.least(cnt_a, F.col(f"_cnt_b_{30 * MICROS_PER_DAY}"))))
+        probes = probes.join(stats, "event_id", "left")
     n = F.col("_n")
     mean = F.col("_sum").cast("double") / n
     median = F.col("_median")
@@ -295,8 +314,7 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
         F.when(distance > 0, F.lit(float("inf"))).otherwise(F.lit(0.0)))
     recorded_failures = F.col("_recorded_failures").cast("int")
     failures = F.greatest(recorded_failures, F.coalesce(F.col("failed_attempts_last_10m"), F.lit(0)))
-    return probes.select(
-        "event_id",
+    compared = [
         n.cast("int").alias("amount_history_count"),
         F.when(n > 0, round6(mean)).otherwise(F.lit(0.0)).alias("customer_average_amount_minor"),
         F.when(n > 0, round6(median)).otherwise(F.lit(0.0)).alias("customer_median_amount_minor"),
@@ -304,6 +322,10 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
         F.when((n > 0) & (median > 0), round6(amount / median)).otherwise(F.lit(1.0))
         .alias("amount_to_normal_ratio"),
         round6(deviation).alias("amount_deviation_from_normal"),
+    ]
+    return probes.select(
+        "event_id",
+        *(compared if amounts else []),
         F.col("transactions_previous_2m").cast("int"),
         F.col("transactions_previous_1h").cast("int"),
         F.col("amount_spent_previous_2m_minor").cast("decimal(38,0)"),

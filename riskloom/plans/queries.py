@@ -44,8 +44,8 @@ def _history(st: Store) -> DataFrame:
     return st.payment_history.select(*features.TIMELINE_COLUMNS)
 
 
-def _customer(st: Store) -> DataFrame:
-    return features.customer_features(_history(st))
+def _customer(st: Store, amounts: bool = False) -> DataFrame:
+    return features.customer_features(_history(st), amounts=amounts)
 
 
 # Sources, validation and ingest.
@@ -117,11 +117,11 @@ def history_as_of(spark, root):
 
 
 def amount_baseline(spark, root):
-    return _customer(_st(spark, root)).select("event_id", *features.AMOUNT_FEATURES[:4])
+    return _customer(_st(spark, root), amounts=True).select("event_id", *features.AMOUNT_FEATURES[:4])
 
 
 def amount_deviation(spark, root):
-    return _customer(_st(spark, root)).select("event_id", *features.AMOUNT_FEATURES[4:])
+    return _customer(_st(spark, root), amounts=True).select("event_id", *features.AMOUNT_FEATURES[4:])
 
 
 def velocity(spark, root):
