@@ -84,6 +84,31 @@ def test_shared_passages_stay_once(spark, odd_documents, no_documents):
             assert found[i].copied_from[0] == 0  # a chunk at the passage's edge may have its first copy elsewhere
 
 
+def test_short_shared_passages_go_to_their_last_line(spark):
+    rng = random.Random(12)
+
+    def prose(sentences: int) -> str:
+        return " ".join(" ".join(f"w{rng.randrange(10**7)}" for _ in range(rng.randint(5, 17))) + "." for _ in range(sentences))
+
+    passages = [prose(n) for n in (5, 6, 7, 8) * 10] + [" ".join(f"w{rng.randrange(10**7)}" for _ in range(60))]
+    rows = [(2 * k + late, f"{prose(4)}\n{p}\n{prose(3)}") for k, p in enumerate(passages) for late in (0, 1)]
+    rows.append((1000, f"{passages[0]}\n{prose(2)}\n{passages[0]}"))
+    found = {r.doc_id: r for r in remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:-1]:
+        assert [text[x.start:x.stop] for x in found[i].removed] == [passages[i // 2]] * (i % 2)
+        assert found[i].copied_from == [i - 1] * (i % 2)
+        assert found[i].text == (text.replace(passages[i // 2], "") if i % 2 else text)
+    assert [rows[-1][1][x.start:x.stop] for x in found[1000].removed] == [passages[0]] * 2
+
+
+def test_repeated_passages_of_one_document_stay_once(spark):
+    passage = "\n".join(" ".join(f"é{i}x{j}" for j in range(9)) for i in range(4))
+    rows = [(1, f"{passage}\nsome other line\n{passage}\nend"), (None, f"{passage}\n\n{passage}")]
+    found = {r.doc_id: r for r in remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == f"{passage}\nsome other line\n\nend" and found[1].copied_from == [1]
+    assert found[None].text == rows[1][1] and not found[None].removed
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(3)
     vectors = np.where(rng.random((500, 40)) < 0.1, rng.random((500, 40)), 0)
