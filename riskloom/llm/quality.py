@@ -81,8 +81,9 @@ def _compression(data: np.ndarray, rows: np.ndarray, rules: QualityRules) -> tup
         if start == stop:
             continue
         ratios[i] = (stop - start) / len(squeeze(text[start:stop]))
-        edges = range(start, stop - rules.chunk_bytes + 1, rules.chunk_bytes)
-        if len(edges) > 1:
+        if stop - start > rules.chunk_bytes:
+            # The last chunk ends with the text, so that every byte is in one.
+            edges = [*range(start, stop - rules.chunk_bytes, rules.chunk_bytes), stop - rules.chunk_bytes]
             each = [rules.chunk_bytes / len(squeeze(text[x:x + rules.chunk_bytes])) for x in edges]
             odd[i] = 100 * sum(not rules.chunk_band[0] <= x <= rules.chunk_band[1] for x in each) / len(each)
     return ratios, odd

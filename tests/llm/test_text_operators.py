@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -48,6 +49,20 @@ def test_repetitive_and_random_texts_fail_the_compression_bands(spark):
     assert {r.doc_id: (r.base_failed, r.kept) for r in judge_quality(rows).collect()} == {1: (False, False), 2: (False, False)}
 
 
+def test_junk_at_the_end_of_a_text_fails_the_chunk_limits(spark):
+    """The prose and the encoded halves are made up for the test."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(1500)]
+    prose = " ".join(words[int(1500 * rng.random() ** 3)] for _ in range(4000))
+    rows = []
+    for size in (7500, 12_000):
+        junk = base64.b64encode(rng.randbytes(size)).decode()
+        lines = "\n".join(junk[i:i + 76] for i in range(0, size // 2, 77))[:size // 2]
+        rows += [(size, prose[:size]), (size + 1, prose[:size - len(lines)] + lines)]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {i: i % 2 == 0 for i, _ in rows}
+
+
 def test_secret_spans_equal_leftmost_regex_matches():
     """The keys and values are made up for the test."""
     rules = [re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
