@@ -23,10 +23,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they have no letter."""
+    """Name the language of documents that lack it; drop those without a letter, whose language can't be told."""
     configure(spark)
     predicted = predict_languages(docs, fit_network(docs))
-    return predicted.filter(F.col("lang_pred") != UNDETERMINED).select(COLUMNS)
+    named = predicted.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.filter(F.col("lang_pred") != UNDETERMINED).select(COLUMNS)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

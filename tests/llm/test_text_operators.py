@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from riskloom.llm.byte_tokens import ChunkSettings, _encoding, cut_text, decode, encode
 from riskloom.llm.language import NetworkSettings, fit_network, predict_languages, train_network
 from riskloom.llm.packing import PackingSettings, fit_windows, pack_documents
@@ -143,3 +144,15 @@ def test_languages_of_texts_not_seen_in_training(spark, odd_documents, no_docume
     with pytest.raises(ValueError):
         fit_network(no_documents)
     assert train_network(["ka lo mi tu ka lo"], ["aa"]).languages == ["aa"]
+
+
+def test_missing_languages_are_filled_in(spark):
+    """Two made-up languages."""
+    rng = random.Random(8)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "pf", "ung"]}
+    rows = [(i, " ".join("".join(rng.choices(syllables[x], k=3)) for _ in range(60)), x) for i in range(100) for x in syllables]
+    docs = spark.createDataFrame([(2 * i + (x == "bb"), t, x if i < 90 else None, "s", len(t)) for i, t, x in rows]
+                                 + [(500, "12 34", None, "s", 5)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()}
+    assert found == {2 * i + (x == "bb"): x for i, _, x in rows}
