@@ -149,7 +149,8 @@ def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings())
     """
     known = docs.filter("lang IS NOT NULL AND text != ''").select(
         F.col("text").cast("string"), F.col("lang").cast("string"))
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         raise ValueError("no labelled text to learn languages from")
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
@@ -158,7 +159,7 @@ def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings())
     passages = F.transform(F.sequence(F.lit(0), F.lit(settings.passages - 1)), lambda i: F.substring(
         "text", (i * F.greatest(length / settings.passages, step)).cast("int") + 1, step))
     sample = (known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-              .select("lang", F.explode(passages).alias("text")).filter("text != ''").orderBy("lang", "text").collect())
+              .dropDuplicates(["lang", "text"]).select("lang", F.explode(passages).alias("text")).filter("text != ''").orderBy("lang", "text").collect())
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample], settings)
 
 

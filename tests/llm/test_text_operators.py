@@ -146,6 +146,14 @@ def test_languages_of_texts_not_seen_in_training(spark, odd_documents, no_docume
     assert train_network(["ka lo mi tu ka lo"], ["aa"]).languages == ["aa"]
 
 
+def test_a_language_made_up_mostly_of_copies_is_learned(spark):
+    """Two made-up languages; nearly all texts of one are copies."""
+    rows = [(f"ka lo mi tu {i}", "aa") for i in range(50)] + [("sch ein pf ung", "bb")] * 3000 + [
+        (f"ein pf ung {i}", "bb") for i in range(5)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert fit_network(docs, NetworkSettings(epochs=1, docs_per_language=10)).languages == ["aa", "bb"]
+
+
 def test_missing_languages_are_filled_in(spark):
     """Two made-up languages."""
     rng = random.Random(8)
