@@ -31,7 +31,6 @@ class ToxicitySettings:
     examples: int = 8192         # labelled documents to learn from, about
     shortest: int = 4            # letters in a term; a shorter word is a term as a whole
     longest: int = 8
-    terms: int = 512             # most terms in use
     least_z: float = 5.0         # how clearly a term must favour toxic documents, in standard errors
     neighbours: int = 15
     prior: float = 1.0           # weight of the overall rate in a vote
@@ -79,7 +78,10 @@ class BlockMaxIndex:
 
 
 def telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The terms of (text, toxic) that toxic examples have clearly more often than others."""
+    """The terms of (text, toxic) that toxic examples have clearly more often than others.
+
+    A longer beginning found in the same examples as a shorter one tells nothing more and is left out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
         for batch in batches:
@@ -102,8 +104,9 @@ def telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     counts = examples.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic >= 3")
     scored = counts.withColumn("z", F.when(error > 0, (F.col("toxic") / toxic - F.col("clean") / clean) / error))
-    best = scored.filter(F.col("z") >= settings.least_z).orderBy(F.desc("z"), "term").limit(settings.terms)
-    return [r["term"] for r in best.collect()]
+    best = scored.filter(F.col("z") >= settings.least_z).orderBy(F.desc("z"), "term")
+    found = {r["term"]: (r["clean"], r["toxic"]) for r in best.collect()}
+    return [t for t, n in found.items() if len(t) <= settings.shortest or found.get(t[:-1]) != n]
 
 
 def count_terms(docs: DataFrame, terms: list[str], settings: ToxicitySettings) -> DataFrame:

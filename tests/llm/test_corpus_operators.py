@@ -9,7 +9,7 @@ import numpy as np
 from riskloom.llm.chat_format import format_chats, learned_text, read_chats
 from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
-from riskloom.llm.toxicity import BlockMaxIndex, score_toxicity
+from riskloom.llm.toxicity import BlockMaxIndex, ToxicitySettings, score_toxicity, telling_terms
 from riskloom.llm.vector_links import link_vectors
 
 
@@ -141,6 +141,14 @@ def test_toxic_documents_score_higher(spark, odd_documents, no_documents):
     assert score_toxicity(no_documents, marks).count() == 0
 
 
+def test_every_telling_term_is_used_once(spark):
+    """The insults are made up for the test."""
+    insults = [f"{a}{b}{c}{d}fool" for a in "bdfgklmn" for b in "aeiou" for c in "rst" for d in "aeiou"]
+    rows = [(" ".join(insults), 1)] * 40 + [("a calm text", 0)] * 40
+    terms = telling_terms(spark.createDataFrame(rows, "text string, toxic int"), ToxicitySettings())
+    assert sorted(terms) == sorted({x[:4] for x in insults}) and len(terms) == 600
+
+
 def test_chats_are_read_back(spark):
     """Made-up turns with control strings, null fields, ties and equal neighbours."""
     rows = [(1, 0, "system", "be <|im_end|> brief"), (1, 1, "user", "[INST] a \\ <\\|im_sep|>"), (1, 2, "user", None),
