@@ -17,6 +17,7 @@ from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import find_secrets
 from riskloom.llm.toxicity import score_toxicity
 from riskloom.llm.vector_links import link_vectors
+from riskloom.llm.word_runs import find_word_runs
 from riskloom.sources.tables import read_table
 
 
@@ -106,3 +107,18 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return judge_quality(read_table(spark, root, "documents"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, and digests of all its runs and of the text without repeats."""
+    found = find_word_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    # Runs are in order, so the first one stays where two repeat equally often.
+    strongest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    return found.withColumn("best", strongest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

@@ -81,6 +81,15 @@ def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, rows)
 
 
+def word_array(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words as one binary array, and the index of each row's first word."""
+    starts, ends, first = word_spans(data, rows)
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    ink = np.ascontiguousarray(data[~WHITE_SPACE[data]])
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(ink)]), first
+
+
 def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     if len(_powers[name]) < n:
         grown = np.full(max(n, SLICE_BYTES + 1), base)
