@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.byte_tokens import decode, encode
 from riskloom.llm.chat_format import format_chats, learned_text, read_chats
 from riskloom.llm.language import fit_network, predict_languages
+from riskloom.llm.lexical_search import rank_documents
 from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.packing import pack_documents
@@ -122,3 +123,8 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that are closest in words to each benchmark item, which may leak it into training."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
