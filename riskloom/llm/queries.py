@@ -14,6 +14,7 @@ from riskloom.llm.lexical_search import rank_documents
 from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.page_text import extract_article_text
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import find_secrets
 from riskloom.llm.toxicity import score_toxicity
@@ -128,3 +129,9 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """The documents that are closest in words to each benchmark item, which may leak it into training."""
     return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_article_text(read_table(spark, root, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
