@@ -51,17 +51,20 @@ def labelled_page(chance: random.Random) -> str:
         words = "word " * chance.choice([1, 1, 2, 3, 5, 8, 13, 30, 60])
         return mark + words.strip() + chance.choice(["", ".", ".", "!"])
 
+    def wrapped(inside: str) -> str:
+        for _ in range(chance.choice([0, 0, 0, 1, 2, 5])):
+            inside = element(chance.choice(WRAPPERS), inside)
+        return inside
+
     def extras(most: int) -> list[str]:
-        return [element(chance.choice(EXTRAS), text()) for _ in range(chance.randint(0, most))]
+        return [wrapped(element(chance.choice(EXTRAS), text())) for _ in range(chance.randint(0, most))]
 
     parts = [element(chance.choice(PARTS), text(MARK)) for _ in range(chance.randint(1, 12))]
     for extra in extras(2):
         parts.insert(chance.randint(0, len(parts)), extra)
     if chance.random() < 0.2:  # a paragraph that the page never closes
         parts.insert(0, f"<p><b>{text(MARK)}<br>")
-    body = "".join([*extras(4), element(chance.choice(ARTICLES), "".join(parts)), *extras(4)])
-    for _ in range(chance.randint(0, 2)):
-        body = element(chance.choice(WRAPPERS), body)
+    body = wrapped("".join([*extras(4), element(chance.choice(ARTICLES), wrapped("".join(parts))), *extras(4)]))
     return f"<html><body>{''.join(extras(2))}{body}{''.join(extras(2))}</body></html>"
 
 

@@ -1,8 +1,9 @@
 """The main text of web pages, by a graphical model over each page's element tree.
 
 Every block element and every text of a page is a node that either holds text
-of the article or doesn't. What a node is called and how its text looks favours
-one or the other; a potential between parent and child ties neighbours, so the
+of the article or doesn't. Elements around a single node can't differ from it and
+are merged with it. What a node is called and how its text looks favours one or
+the other; a potential between parent and child ties neighbours, so the
 evidence of a footer reaches all that is in it. Sum-product messages from the
 leaves up and from the root down give each node's exact probability. The
 weights are fitted to pages whose texts are labelled.
@@ -77,17 +78,22 @@ def _text_features(text: str, linked: int) -> tuple[str, ...]:
             "linked text" if 2 * linked > len(text) else "plain text")
 
 
+@lru_cache(maxsize=1 << 14)
+def _merged(features: tuple[str, ...], others: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(sorted({*features, *others}))
+
+
 def add_page(forest: Forest, page: str) -> None:
-    """Add the tree of a page. White space in a text becomes one space; texts without ink are left out."""
-    root = forest.add(None, ())
-    open_names, open_nodes, counts = ["#"], [root], {"#": 1}
+    """Add the tree of a page. White space in a text becomes one space; what has no ink is left out."""
+    nodes: list[tuple[int, tuple[str, ...], str]] = [(-1, (), "")]  # parent, features, text
+    open_names, open_nodes, counts = ["#"], [0], {"#": 1}
     pieces, linked, in_link, at = [], 0, False, 0
 
     def end_text() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            forest.texts.append((forest.add(open_nodes[-1], _text_features(text.removeprefix(MARK), linked)), text))
+            nodes.append((open_nodes[-1], _text_features(text.removeprefix(MARK), linked), text))
         pieces.clear()
         linked = 0
 
@@ -126,14 +132,28 @@ def add_page(forest: Forest, page: str) -> None:
             last = next((x for x in reversed(open_names) if x in ended or x in limits), None)
             if last in ended:
                 close(last)
-        node = forest.add(open_nodes[-1], features)
+        nodes.append((open_nodes[-1], features, ""))
         if name not in VOID:
             open_names.append(name)
-            open_nodes.append(node)
+            open_nodes.append(len(nodes) - 1)
             counts[name] = counts.get(name, 0) + 1
     pieces.append(html.unescape(page[at:]))
     end_text()
 
+    inked = [0] * len(nodes)  # children with text
+    for node in range(len(nodes) - 1, 0, -1):
+        inked[nodes[node][0]] += bool(nodes[node][2] or inked[node])
+    # Where each node went: its number in the forest, or that of the next one above and the features to hand down.
+    places: list[tuple[int | None, tuple[str, ...]]] = []
+    for (parent, features, text), children in zip(nodes, inked):
+        above, handed = places[parent] if parent >= 0 else (None, ())
+        if text or children > 1:
+            places.append((forest.add(above, _merged(handed, features)), ()))
+            if text:
+                forest.texts.append((places[-1][0], text))
+        else:
+            places.append((above, _merged(handed, features)))
+
 
 def marginals(parents: np.ndarray, levels: list[np.ndarray], scores: np.ndarray,
               pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
