@@ -153,10 +153,8 @@ def used_versions(decisions: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("decisions")))
 
 
-def register_versions(registry: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Versions not yet registered; appending them to the registry inserts each once."""
-    if registry is None:
-        return candidates
+def register_versions(registry: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Versions not yet registered; adding them to the registry inserts each once."""
     return candidates.join(registry.select("kind", "version"), ["kind", "version"], "left_anti")
 
 

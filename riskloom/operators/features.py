@@ -182,7 +182,8 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     """History-based features for every row of ``timeline`` (one row per payment).
 
     ``timeline`` holds the payments (stored and new alike) with the columns of
-    :data:`TIMELINE_COLUMNS`. Returns ``event_id`` with the amount, velocity,
+    :data:`TIMELINE_COLUMNS`; an ``is_target`` column says which of them to
+    describe, by default all. Returns ``event_id`` with the amount, velocity,
     merchant-spread, travel, merchant-familiarity and authentication features,
     plus ``country_in_history`` / ``region_in_history`` / ``history_size`` for
     :func:`unusual_location`. Without ``amounts`` the features that compare
@@ -200,6 +201,8 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     cap = int(limit)
     size = max(int(chunk_rows) if chunk_rows else cap, cap, 1)
     g = layout(timeline, cap, size)
+    if "is_target" in timeline.columns:
+        g = g.withColumn("is_probe", F.col("is_probe") & F.col("is_target"))
     part = ["customer_id", "chunk"]
     wt_true = Window.partitionBy(*part).orderBy("ts")
 
@@ -475,7 +478,7 @@ def build_features(timeline: DataFrame, profiles: DataFrame, deny_list: DataFram
     however long ago it was used, so when ``timeline`` holds recent payments only,
     ``device_uses`` must hold device, account and time of all payments.
     """
-    base = timeline.select(*TIMELINE_COLUMNS)
+    base = timeline.select(*TIMELINE_COLUMNS, *[c for c in timeline.columns if c == "is_target"])
     cust = customer_features(base, lookback_days, limit, chunk_rows)
     tgt = targets if targets is not None else base
     carry = ["event_id", "customer_id", "account_id", "device_id", "merchant_id", "country", "region",

@@ -8,10 +8,13 @@ repeats by id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.writer import append_rows
+from riskloom.operators.decisions import action_for, broken_invariants
+from riskloom.sources.writer import append_batch, append_rows, exists
 
 SCORED_TOPIC = "transactions.scored"
 ALERT_TOPIC = "fraud.alerts"
@@ -150,6 +153,28 @@ def send(messages: DataFrame, folder: str) -> DataFrame:
     return append_rows(checked_messages(messages.dropDuplicates(["outbox_id"])), folder, ["outbox_id"], ["topic"])
 
 
+def unsent(outbox: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    """The stored messages that have no receipt yet."""
+    return outbox if receipts is None else outbox.join(receipts.select("outbox_id"), "outbox_id", "left_anti")
+
+
+def deliver(messages: DataFrame, folder: str, batch_id: int, write: Callable[[DataFrame], None]) -> None:
+    """Store a micro-batch's messages, hand those without a receipt to ``write``, then store their receipts.
+
+    A batch that stops midway and runs again reads its stored messages and sends the rest of them. What it had
+    sent when it stopped before the receipts were stored goes out again under the same outbox id; a ``write``
+    that adds to a table by that id, or consumers that do, take it once.
+    """
+    spark, outbox, receipts = messages.sparkSession, f"{folder}/outbox", f"{folder}/receipts"
+    append_batch(checked_messages(messages.dropDuplicates(["outbox_id"])), outbox, batch_id, ["outbox_id"])
+    stored = spark.read.schema(messages.schema).parquet(f"{outbox}/batch={batch_id}")
+    known = f"{receipts}/batch={batch_id}"
+    rest = unsent(stored, spark.read.parquet(known) if exists(spark, known) else None)
+    write(rest)
+    sent = rest.select("outbox_id", F.col("headers")["event-id"].alias("output_id"), "topic")
+    append_batch(sent, receipts, batch_id, ["outbox_id"])
+
+
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Messages in the columns that Spark's Kafka sink takes."""
     headers = F.transform(F.map_entries("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("binary").alias("value")))
@@ -164,10 +189,20 @@ ALERT_KEYS = ["alert_id", "category", "correlation_id", "customer_id", "event_id
               "transaction_id"]
 
 
+RULE_KEYS = ["points", "reason", "rule_id"]
+RISK_SCHEMA = ("risk struct<rules_contribution int, anomaly_contribution int, uncapped_score int, final_score int, "
+               "score_category string, category string, recommended_action string, override_applied boolean, "
+               "score_override_action string>")
+#: The invariants of a decision that a message shows.
+MESSAGE_CHECKS = ["rules_range", "anomaly_range", "uncapped_sum", "final_cap", "score_category", "category", "action",
+                  "override_flag"]
+
+
 def read_decision_events(feed: DataFrame, value: str = "value") -> DataFrame:
     """Split a mixed feed of scored and alert messages into typed rows.
 
-    Unknown top-level or risk keys and event times without a zone make a
+    Unknown keys at any level, event times without a zone, scores and
+    categories that contradict each other, and alerts for low risks make a
     message invalid (``errors`` lists why); nothing is dropped.
     """
     doc = F.try_parse_json(F.col(value))
@@ -179,16 +214,28 @@ def read_decision_events(feed: DataFrame, value: str = "value") -> DataFrame:
     unknown = F.array_except(F.coalesce(top, F.array().cast("array<string>")), allowed)
     unknown_risk = F.when(etype == SCORED_EVENT_TYPE, F.array_except(
         F.coalesce(risk_keys, F.array().cast("array<string>")), F.array(*[F.lit(k) for k in RISK_FIELDS])))
+    rule_keys = F.array_distinct(F.flatten(F.transform(
+        F.try_variant_get(doc, "$.risk.triggered_rules", "array<map<string,variant>>"), F.map_keys)))
+    unknown_rule = F.array_except(rule_keys, F.array(*[F.lit(k) for k in RULE_KEYS]))
+    risk = F.from_json(value, RISK_SCHEMA)["risk"]
+    broken = F.when(etype == SCORED_EVENT_TYPE, broken_invariants(
+        lambda name: (F.array().cast("array<struct<points: int>>") if name == "triggered_rules"
+                      else risk["category" if name == "effective_category" else name]), checks=MESSAGE_CHECKS))
+    alert_category = F.try_variant_get(doc, "$.category", "string")
+    unfounded = (etype == ALERT_EVENT_TYPE) & ~F.coalesce(
+        alert_category.isin("medium", "high")
+        & (F.try_variant_get(doc, "$.recommended_action", "string") == action_for(alert_category)), F.lit(False))
     event_time = F.try_variant_get(doc, "$.event_time", "string")
     errors = F.array_compact(F.array(
         F.when(doc.isNull(), F.lit("$")),
         F.when(~etype.isin(SCORED_EVENT_TYPE, ALERT_EVENT_TYPE) | etype.isNull(), F.lit("event_type")),
         F.when(~F.coalesce(event_time.rlike(ZONED_TIME), F.lit(False)), F.lit("event_time")),
+        F.when(unfounded, F.lit("category")),
     ))
     errors = F.array_distinct(F.concat(
         errors, F.transform(unknown, lambda k: k),
-        F.coalesce(F.transform(unknown_risk, lambda k: F.concat(F.lit("risk."), k)),
-                   F.array().cast("array<string>"))))
+        *[F.coalesce(F.transform(found, lambda k: F.concat(F.lit(prefix), k)), F.array().cast("array<string>"))
+          for found, prefix in ((unknown_risk, "risk."), (unknown_rule, "risk.triggered_rules."), (broken, "risk: "))]))
     return feed.select(
         "*",
         etype.alias("event_type"),

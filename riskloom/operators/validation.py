@@ -235,14 +235,18 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Distinct positions with the payload decoded as UTF-8 (null when invalid)."""
-    return (distinct_positions(messages)
-            .select(*POSITION, "msg_key", "payload",
+    """Messages with the payload decoded as UTF-8 (null when invalid)."""
+    return (messages.select(*POSITION, "msg_key", "payload",
                     F.try_validate_utf8(F.col("payload").cast("string")).alias("payload_text"),
                     "published_at"))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
+    """Distinct positions, checked by :func:`check_messages`."""
+    return check_messages(distinct_positions(messages))
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
     """Decoded messages plus ``is_valid``, ``error_paths`` and the parsed VARIANT ``doc``.
 
     Invalid UTF-8, malformed JSON, repeated keys and non-object documents all
@@ -326,12 +330,16 @@ def parse_valid_events(messages: DataFrame) -> DataFrame:
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
-    """One dead-letter record per invalid source position.
+    """One dead-letter record per invalid source position."""
+    return dead_letter_rows(validate_messages(messages))
+
+
+def dead_letter_rows(validated: DataFrame) -> DataFrame:
+    """Dead-letter records of the invalid messages among ``validated``.
 
     The key is the salvaged event id, else ``source:<topic>:<partition>:<offset>``;
     the payload is kept as text when it is UTF-8, else as base64 without line breaks.
     """
-    validated = validate_messages(messages)
     salvaged = salvaged_event_id(F.col("doc"))
     source_key = F.concat_ws(":", F.lit("source"), "topic",
                              F.col("partition").cast("string"), F.col("offset").cast("string"))

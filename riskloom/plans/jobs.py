@@ -33,19 +33,21 @@ def new_payment_rows(messages: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def scoring_timeline(history: DataFrame, new_rows: DataFrame, lookback_days: int) -> DataFrame:
-    """History that can matter for the new payments, plus the new payments.
+    """History that can matter for the new payments, plus the new payments, marked by ``is_target``.
 
-    Customer features only look back ``lookback_days`` from the earliest new
-    payment, so older rows are pruned by a pushed-down time filter. Device
-    features need all payments; they must not be computed from this table.
+    Customer features look at the same customers only, and back ``lookback_days``
+    from the earliest new payment, so older rows are pruned by a pushed-down time
+    filter. Device features need all payments of a device; they must not be
+    computed from this table.
     """
     start = new_rows.agg(F.min("transaction_time")).first()[0]
-    new_part = new_rows.select(*features.TIMELINE_COLUMNS)
+    new_part = new_rows.select(*features.TIMELINE_COLUMNS, F.lit(True).alias("is_target"))
     if start is None:
         return new_part
     cutoff = F.lit(start) - F.make_interval(days=F.lit(lookback_days))
-    recent = history.select(*features.TIMELINE_COLUMNS).where(F.col("transaction_time") >= cutoff)
-    return recent.unionByName(new_part)
+    recent = history.select(*features.TIMELINE_COLUMNS, F.lit(False).alias("is_target")).where(
+        F.col("transaction_time") >= cutoff)
+    return recent.join(new_rows.select("customer_id").distinct(), "customer_id", "left_semi").unionByName(new_part)
 
 
 def with_anomaly(rows: DataFrame, model: Model) -> DataFrame:
@@ -79,12 +81,13 @@ def score_frames(new_rows: DataFrame, history: DataFrame, profiles: DataFrame, d
                  merchants: DataFrame, model: Model | None = None, ruleset: rules.Ruleset | None = None,
                  lookback_days: int = features.LOOKBACK_DAYS, limit: int = features.HISTORY_LIMIT) -> DataFrame:
     """Decision rows for ``new_rows`` (see :func:`new_payment_rows`), by rules alone if there is no ``model``."""
-    columns = features.TIMELINE_COLUMNS
-    payments = history.select(*columns).unionByName(new_rows.select(*columns))
+    uses = ["device_id", "account_id", "transaction_time"]
+    own_uses = history.select(*uses).join(new_rows.select("device_id").distinct(), "device_id", "left_semi").unionByName(
+        new_rows.select(*uses))
     feats = features.build_features(scoring_timeline(history, new_rows, lookback_days), profiles, deny_list, merchants,
                                     targets=new_rows, limit=limit, lookback_days=lookback_days,
                                     declared_trust="trust_status",
-                                    device_uses=payments.select("device_id", "account_id", "transaction_time"))
+                                    device_uses=own_uses)
     feats = feats.join(new_rows.drop("trust_status"), "event_id")
     decided = decide(rules.apply_rules(anomaly.vectorize(feats, keep=feats.columns), ruleset), model)
     return decided.select(

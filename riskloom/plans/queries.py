@@ -3,6 +3,10 @@
 Each function reads the tables it needs from ``root`` (``<root>/<table>.parquet``)
 and returns the result of one operator or job, with the operators' default
 settings. They are the entry points a scheduler or notebook calls.
+
+Queries that add to a lasting table (history, profiles, versions, audit log,
+messages) keep it under the checkpoint folder, one for each ``root``. Running
+them again changes nothing, or adds what their inputs have gained.
 """
 
 from __future__ import annotations
@@ -25,9 +29,10 @@ from riskloom.operators import (
     validation,
 )
 from riskloom.plans import jobs
-from riskloom.session import materialize, scratch_path
+from riskloom.session import materialize, results_path, scratch_path
 from riskloom.sources import messages as msg_sources
 from riskloom.sources.tables import Store
+from riskloom.sources.versions import merge_into
 from riskloom.sources.writer import append_rows, write_table
 from riskloom.streaming import jobs as streams
 
@@ -61,7 +66,7 @@ def validate_payment_events(spark, root):
 
 def quarantine_dead_letters(spark, root):
     letters = validation.dead_letters(_st(spark, root).payment_messages).drop("published_at", "msg_key")
-    return append_rows(letters, scratch_path(spark, "dead-letters"), validation.POSITION)
+    return append_rows(letters, results_path(spark, root, "dead-letters"), validation.POSITION)
 
 
 def parse_valid_events(spark, root):
@@ -84,7 +89,7 @@ def append_history(spark, root):
     st = _st(spark, root)
     rows = ingest.append_history(st.payment_messages, st.payment_history)
     dated = rows.withColumn("transaction_date", F.to_date("transaction_time"))
-    return append_rows(dated, scratch_path(spark, "history"), ["event_id"], ["transaction_date"]).drop("transaction_date")
+    return append_rows(dated, results_path(spark, root, "history"), ["event_id"], ["transaction_date"]).drop("transaction_date")
 
 
 def replayed_decisions(spark, root):
@@ -314,20 +319,20 @@ def train_anomaly_model_job(spark, root):
 
 def publish_scored_events(spark, root):
     decisions_ = _st(spark, root).risk_decisions
-    return append_rows(outputs.publish_scored_events(decisions_), scratch_path(spark, "scored-events"), ["out_event_id"])
+    return append_rows(outputs.publish_scored_events(decisions_), results_path(spark, root, "scored-events"), ["out_event_id"])
 
 
 def publish_alert_events(spark, root):
     st = _st(spark, root)
-    append_rows(_alerts(st), scratch_path(spark, "open-alerts"), ["alert_id"])
-    return append_rows(outputs.publish_alert_events(st.risk_decisions), scratch_path(spark, "alert-events"),
+    append_rows(_alerts(st), results_path(spark, root, "open-alerts"), ["alert_id"])
+    return append_rows(outputs.publish_alert_events(st.risk_decisions), results_path(spark, root, "alert-events"),
                        ["alert_id"]).drop("value")
 
 
 def deliver_outputs(spark, root):
     st = _st(spark, root)
     letters = outputs.dead_letter_messages(validation.dead_letters(st.payment_messages))
-    return outputs.send(outputs.decision_messages(st.risk_decisions).unionByName(letters), scratch_path(spark, "outbox"))
+    return outputs.send(outputs.decision_messages(st.risk_decisions).unionByName(letters), results_path(spark, root, "outbox"))
 
 
 # Case management and audit.
@@ -344,7 +349,7 @@ def apply_assignments(spark, root):
 def apply_reviews(spark, root):
     st = _st(spark, root)
     reviews = materialize(cases.apply_reviews(_alerts(st), st.alert_actions))
-    append_rows(reviews.where("accepted"), scratch_path(spark, "review-history"), ["seq"])
+    append_rows(reviews.where("accepted"), results_path(spark, root, "review-history"), ["seq"])
     return reviews
 
 
@@ -357,18 +362,21 @@ def alert_state(spark, root):
 
 def upsert_profiles(spark, root):
     st = _st(spark, root)
-    return write_table(cases.upsert_profiles(st.customer_profiles, st.profile_updates), scratch_path(spark, "profiles"))
+    return merge_into(results_path(spark, root, "profiles"), st.customer_profiles,
+                      lambda profiles: cases.upsert_profiles(profiles, st.profile_updates))
 
 
 def last_activity(spark, root):
     st = _st(spark, root)
-    profiles = write_table(cases.last_activity(st.customer_profiles, st.payment_history), scratch_path(spark, "profiles"))
+    profiles = merge_into(results_path(spark, root, "active-profiles"), st.customer_profiles,
+                          lambda profiles: cases.last_activity(profiles, st.payment_history))
     return profiles.drop("normal_behavior", "updated_at")
 
 
 def register_versions(spark, root):
     used = cases.used_versions(_st(spark, root).risk_decisions)
-    return append_rows(used, scratch_path(spark, "versions"), ["kind", "version"])
+    return merge_into(results_path(spark, root, "versions"), used.limit(0),
+                      lambda registry: registry.unionByName(cases.register_versions(registry, used)))
 
 
 def audit_trail(spark, root):
@@ -376,7 +384,7 @@ def audit_trail(spark, root):
     judged = cases.judged_actions(_alerts(st), st.alert_actions)
     trail = cases.audit_trail(st.risk_decisions, validation.dead_letters(st.payment_messages), judged,
                               st.profile_updates)
-    return append_rows(trail, scratch_path(spark, "audit"), ["audit_id"])
+    return append_rows(trail, results_path(spark, root, "audit"), ["audit_id"])
 
 
 def audit_snapshot(spark, root):

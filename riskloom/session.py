@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 # derived columns, and inferring constraints over them dominates planning
 # (minutes per query) while adding nothing the explicit filters lack.
 # Batches handed to Python are bounded in bytes, as rows can hold long texts.
+# Streams keep their state in RocksDB and store its changes only, so that a
+# batch costs the same however many keys were seen before.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -22,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -77,6 +83,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def results_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a query that isn't given a folder keeps its results for the tables in ``root``, from run to run."""
+    return os.path.join(checkpoint_root(spark), "results", hashlib.sha256(root.encode()).hexdigest()[:16], name)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
 

@@ -8,7 +8,7 @@ on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,30 +67,43 @@ def features_from_jsonl(spark: SparkSession, path: str, schema: T.StructType) ->
     return lines.select(F.from_json(text, schema, {"mode": "FAILFAST"}).alias("r")).select("r.*")
 
 
-def wrap_transactions(transactions: DataFrame, as_of=None) -> DataFrame:
+def wrap_transactions(transactions: DataFrame, as_of=None, source: Column | None = None) -> DataFrame:
     """Bare transactions wrapped in the event envelope.
 
     The event id is ``EVT-`` plus a hash of the transaction's content, so a
     retried task produces the same id; an absent transaction id is filled the
     same way with ``TXN-``, and an absent time with ``as_of`` (default: the
-    time the row was recorded, else the current timestamp).
+    time the row was recorded, else the current timestamp). Equal payments
+    without an id need ``source``, such as their line number, to count as two.
+    Merchant name, payment channel, device trust, IP address and authentication
+    method are passed on if the transactions have them.
     """
-    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in sorted(transactions.columns)])), 256)
-    when = F.col("transaction_time") if "transaction_time" in transactions.columns else F.lit(None)
+    given = set(transactions.columns)
+    content = F.sha2(F.concat_ws("|", F.to_json(F.struct(*sorted(given))),
+                                 F.lit("") if source is None else source.cast("string")), 256)
+    when = F.col("transaction_time") if "transaction_time" in given else F.lit(None)
     fallback = (F.lit(as_of).cast("timestamp") if as_of is not None
-                else F.col("recorded_at") if "recorded_at" in transactions.columns else F.current_timestamp())
-    txn_id = F.col("transaction_id") if "transaction_id" in transactions.columns else F.lit(None)
+                else F.col("recorded_at") if "recorded_at" in given else F.current_timestamp())
+    txn_id = F.col("transaction_id") if "transaction_id" in given else F.lit(None)
     txn_id = F.when(F.coalesce(F.length(strip_ws(txn_id)), F.lit(0)) > 0, txn_id).otherwise(
         F.concat(F.lit("TXN-"), F.substring(content, 1, 24)))
+
+    def passed(**fields: str) -> list[Column]:
+        """Those of the fields, named as in the event, that the transactions have."""
+        return [F.col(column).alias(field) for field, column in fields.items() if column in given]
+
     t = transactions.withColumn("_tx_time", F.coalesce(when.cast("timestamp"), fallback))
     return t.select(
         F.concat(F.lit("EVT-"), F.substring(content, 1, 24)).alias("event_id"),
         F.lit("transaction.created").alias("event_type"), F.lit("1.0").alias("schema_version"),
         F.col("_tx_time").alias("event_time"),
         F.struct(txn_id.alias("transaction_id"), "customer_id", "account_id", "amount_minor", "currency",
-                 F.struct("merchant_id", F.col("merchant_category").alias("category")).alias("merchant"),
-                 F.struct("device_id").alias("device"),
+                 F.struct(*passed(merchant_id="merchant_id", name="merchant_name", category="merchant_category"))
+                 .alias("merchant"),
+                 *passed(payment_channel="payment_channel"),
+                 F.struct(*passed(device_id="device_id", trust_status="trust_status")).alias("device"),
+                 *passed(ip_address="ip_address"),
                  F.struct(F.col("region").alias("city"), "country", "latitude", "longitude").alias("location"),
-                 F.struct(F.col("authentication_result").alias("result"), "failed_attempts_last_10m")
-                 .alias("authentication"),
+                 F.struct(*passed(method="authentication_method", result="authentication_result"),
+                          "failed_attempts_last_10m").alias("authentication"),
                  F.col("_tx_time").alias("transaction_time")).alias("transaction"))

@@ -27,6 +27,14 @@ def append_rows(rows: DataFrame, path: str, keys: list[str], partition_by: list[
     return spark.read.schema(rows.schema).parquet(path).select(*columns)
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Append what a stream's micro-batch found to its own partition ``batch`` of the table at ``path``.
+
+    A batch that is run again adds only what is missing there; no other batch's rows are read.
+    """
+    append_rows(rows, f"{path}/batch={batch_id}", keys)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new version of a table to ``path``, which must not exist yet, and read it back."""
     rows.write.parquet(path)
