@@ -13,13 +13,18 @@ customer is spread over many tasks. Inside a group two window orderings are
 used: by position (``okey``) and by time (``ts``). ``H`` is a suffix of the
 positions before the payment, and so is every time frame ``[t - d, t)``; their
 intersection is therefore simply the *shorter* of the two. Counts and sums
-are differences of running totals (constant work per row); medians, maxima
-and distinct counts use sliding frames bounded by ``limit`` rows or by the
-group. All of it is built-in window functions inside the JVM.
+are differences of running totals (constant work per row) by built-in window
+functions; medians, maxima and distinct counts come from an index over the
+group's rows that answers all payments together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +37,7 @@ from riskloom.functions.columns import (
     haversine_km,
     round6,
 )
+from riskloom.functions.ranges import RangeIndex
 from riskloom.operators.timeline import asof_count, chunked_timeline, timeline_positions
 
 LOOKBACK_DAYS = 90
@@ -109,71 +115,92 @@ def history_bounds(laid_out: DataFrame, lookback_days: int = LOOKBACK_DAYS,
             .withColumn("h_size", F.least(cnt_a, cnt_b).cast("long")))
 
 
-ORDER_STATS_SCHEMA = "event_id string, _median double, _recent_max long"
+PIECE_ROWS = 50_000  # rows of several groups that are described together
+
+
+def _complete_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in larger pieces that never part the rows of one (customer, chunk)."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        customers, chunks = batch.column("customer_id"), batch.column("chunk")
+        in_last = pc.and_(pc.equal(customers, customers[-1]), pc.equal(chunks, chunks[-1]))
+        cut = len(batch) - (pc.sum(in_last).as_py() or 0)  # where the last group starts
+        if cut and sum(map(len, held)) + cut >= PIECE_ROWS:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def amount_order_statistics(groups: DataFrame) -> DataFrame:
-    """Exact same-currency median over ``H`` and maximum over ``H`` within 30 days.
+def _range_statistics(rows: pa.Table) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Median of the same currency, its maximum within 30 days and the merchants within the hour, for every row.
 
-    Spark's ``percentile`` over a sliding frame re-aggregates the whole frame
-    for every row, which for a hot customer means sorting up to ``limit``
-    values per payment. Because ``H`` is an exact range of positions, a
-    grouped pandas step over the bounded (customer, chunk) groups slices it
-    directly instead. Input rows keep the (customer, chunk) partitioning, so
-    the grouping adds no shuffle.
+    The history of a payment is a range of its group's stored rows, also when
+    these are ordered by currency, so all rows are answered together.
     """
-    def _order_statistics(pdf):
-        """Median of each payment's same-currency ``H`` and maximum of its last 30 days.
-
-        One bounded (customer, chunk) group at a time. History rows are sorted
-        by (currency, position); a payment's members are the slice between
-        its (currency, start) and (currency, h_end), found by binary search.
-        Both ends only move forward, so one sorted list of the amounts inside
-        serves all payments in turn.
-        """
-        from bisect import bisect_left, insort
-
-        import numpy as np
-        import pandas as pd
-
-        codes, _ = pd.factorize(pdf["currency"])
-        composite = codes.astype(np.int64) * (1 << 42) + pdf["okey"].to_numpy(dtype=np.int64)
-        is_hist = pdf["is_hist"].to_numpy(dtype=bool)
-        order = np.argsort(composite[is_hist], kind="stable")
-        keys = composite[is_hist][order]
-        raw = pdf["amount_minor"].to_numpy(dtype=np.int64)[is_hist][order]
-        is_probe = pdf["is_probe"].to_numpy(dtype=bool)
-        base = codes[is_probe].astype(np.int64) * (1 << 42)
-        ends = np.searchsorted(keys, composite[is_probe], side="left")
-        starts = np.searchsorted(keys, base + pdf["_h_start"].to_numpy(dtype=np.int64)[is_probe], side="left")
-        starts30 = np.searchsorted(keys, base + pdf["_start_30d"].to_numpy(dtype=np.int64)[is_probe],
-                                   side="left")
-        amounts = raw.tolist()
-        forward = np.argsort(composite[is_probe], kind="stable").tolist()
-
-        def sliding(firsts, read, empty):
-            found, inside, low, high = [empty] * len(ends), [], 0, 0
-            for i in forward:
-                for amount in amounts[high:ends[i]]:
-                    insort(inside, amount)
-                for amount in amounts[low:firsts[i]]:
-                    del inside[bisect_left(inside, amount)]
-                low, high = int(firsts[i]), int(ends[i])
-                if inside:
-                    found[i] = read(inside)
-            return found
-
-        medians = sliding(starts, lambda v: (v[(len(v) - 1) // 2] + v[len(v) // 2]) / 2, np.nan)
-        maxima = sliding(starts30, lambda v: v[-1], 0)
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy()[is_probe],
-                             "_median": np.array(medians, dtype=float),
-                             "_recent_max": np.array(maxima, dtype=np.int64)})
-
-    cols = ["customer_id", "chunk", "currency", "okey", "is_hist", "is_probe", "event_id",
-            "amount_minor", "_h_start", "_start_30d"]
-    return (groups.select(*cols)
-            .groupBy("customer_id", "chunk")
-            .applyInPandas(_order_statistics, ORDER_STATS_SCHEMA))
+    def numbers(name: str) -> np.ndarray:
+        return rows.column(name).to_numpy()
+
+    def codes(name: str) -> np.ndarray:
+        found = rows.column(name).combine_chunks().dictionary_encode().indices
+        return pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+
+    customer, chunk, okey = codes("customer_id"), numbers("chunk"), numbers("okey")
+    opens = np.append(True, (customer[1:] != customer[:-1]) | (chunk[1:] != chunk[:-1]))
+    group, stored, width = np.cumsum(opens) - 1, numbers("is_hist"), 1 << 32
+    first = np.minimum.reduceat(okey, np.flatnonzero(opens))[group]
+
+    def ordered_by(key: np.ndarray):
+        """The stored rows in order of (key, position), and a search for the first of them at or after a position."""
+        place = (key * width + okey - first)[stored]
+        order = np.argsort(place)
+        place = place[order]
+        return order, lambda name: np.searchsorted(place, key * width + np.maximum(numbers(name) - first, 0))
+
+    currency = codes("currency")
+    order, place_of = ordered_by(group * (currency.max() + 1) + currency)
+    amounts, ranks = np.unique(numbers("amount_minor")[stored][order], return_inverse=True)
+    index, amounts = RangeIndex(ranks), np.append(amounts, 0)
+    start, recent, stop = place_of("_h_start"), place_of("_start_30d"), place_of("okey")
+
+    def amount_at(starts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        return amounts.take(index.smallest(starts, stop, np.maximum(ranks, 0)), mode="clip")
+
+    median = (amount_at(start, (stop - start - 1) // 2) + amount_at(start, np.minimum((stop - start) // 2, stop - start - 1))) / 2
+    largest = np.where(stop > recent, amount_at(recent, stop - recent - 1), 0)
+
+    # A merchant counts where its payment before lies outside the hour.
+    order, place_of = ordered_by(group)
+    merchant = (group * (codes("merchant_id").max() + 1) + codes("merchant_id"))[stored][order]
+    together = np.argsort(merchant, kind="stable")
+    again = merchant[together][1:] == merchant[together][:-1]
+    before = np.zeros(len(merchant), np.int64)  # place of the merchant's payment before, counted from 1
+    before[together[1:][again]] = together[:-1][again] + 1
+    hour = place_of("_start_1h")
+    merchants = RangeIndex(before).below(hour, place_of("okey"), hour + 1)
+    return pa.array(median, mask=stop <= start), pa.array(largest), pa.array(merchants)
+
+
+def with_range_statistics(groups: DataFrame) -> DataFrame:
+    """The payments to describe, with ``_median``, ``_recent_max`` and ``_merchants``.
+
+    Spark's ``percentile`` and ``collect_set`` over a sliding frame build up
+    the whole frame again for every row. Here array passes answer all payments
+    of many groups at once. ``groups`` comes from windows over (customer,
+    chunk), so it is partitioned by these already and only sorted.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _complete_groups(batches):
+            for name, values in zip(("_median", "_recent_max", "_merchants"), _range_statistics(rows)):
+                rows = rows.append_column(name, values)
+            yield from rows.filter(rows.column("is_probe")).to_batches()
+
+    added = groups.withColumns({"_median": F.lit(None).cast("double"), "_recent_max": F.lit(None).cast("long"),
+                                "_merchants": F.lit(None).cast("long")})
+    return groups.sortWithinPartitions("customer_id", "chunk").mapInArrow(run, added.schema)
 
 
 def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
@@ -187,7 +214,7 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     merchant-spread, travel, merchant-familiarity and authentication features,
     plus ``country_in_history`` / ``region_in_history`` / ``history_size`` for
     :func:`unusual_location`. Without ``amounts`` the features that compare
-    amounts, which need medians, are left out.
+    amounts and the count of merchants are left out.
 
     Each frame is evaluated twice, as the capped frame A (the ``limit`` rows
     before the payment, ordered by position) and as the time frame B. A first
@@ -239,12 +266,9 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     g = g.withColumn("history_size", F.least(cnt_a, F.col(f"_cnt_b_{lookback}")))
     g = g.withColumn("_h_start", F.col("okey") - F.col("history_size"))
 
-    # Velocity, failures, merchant spread and the previous payment: (customer, chunk).
+    # Velocity, failures and the previous payment: (customer, chunk).
     amt_dec = _hist(as_decimal(amt))
     failure = _hist(F.when(F.col("authentication_result") == "failure", 1).otherwise(0))
-    merchants_a = F.size(F.collect_set(_hist(F.col("merchant_id"))).over(wk.rangeBetween(-cap, -1)))
-    merchants_b = F.size(F.collect_set(_hist(F.col("merchant_id"))).over(
-        wt.rangeBetween(-MICROS_PER_HOUR, -1)))
     # The newest earlier payment (greatest id on equal times) is position h_end - 1.
     prev = F.max(_hist(F.struct(F.col("ts").alias("p_ts"), F.col("transaction_id").alias("p_id"),
                                 F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))))
@@ -260,7 +284,6 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
              _between(amt_dec, wt, MICROS_PER_HOUR)).alias("amount_spent_previous_1h_minor"),
         pick(10 * MICROS_PER_MINUTE, _between(failure, wk, cap),
              _between(failure, wt, 10 * MICROS_PER_MINUTE)).alias("_recorded_failures"),
-        pick(MICROS_PER_HOUR, merchants_a, merchants_b).alias("recent_merchant_count_1h"),
         prev.alias("_prev"),
     )
 
@@ -294,11 +317,14 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     def in_history(last: str) -> Column:
         return F.coalesce(F.col(last) >= F.col("_h_start"), F.lit(False))
 
-    probes = g.filter("is_probe")
     if amounts:
-        stats = amount_order_statistics(
-            g.withColumn("_start_30d", F.col("okey") - F.least(cnt_a, F.col(f"_cnt_b_{30 * MICROS_PER_DAY}"))))
-        probes = probes.join(stats, "event_id", "left")
+        starts = {name: F.col("okey") - F.least(cnt_a, F.col(f"_cnt_b_{width}"))
+                  for name, width in (("_start_30d", 30 * MICROS_PER_DAY), ("_start_1h", MICROS_PER_HOUR))}
+        probes = with_range_statistics(g.withColumns(starts).drop(
+            "account_id", "transaction_time", "merchant_category", "device_id", "region", "country", "pos", "tie_start",
+            "key_rows", "okey_s", "ts_s", "_need_a", "_need_b", *[f"_cnt_b_{d}" for d in frames]))
+    else:
+        probes = g.filter("is_probe")
     n = F.col("_n")
     mean = F.col("_sum").cast("double") / n
     median = F.col("_median")
@@ -325,6 +351,7 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
         F.when((n > 0) & (median > 0), round6(amount / median)).otherwise(F.lit(1.0))
         .alias("amount_to_normal_ratio"),
         round6(deviation).alias("amount_deviation_from_normal"),
+        F.col("_merchants").cast("int").alias("recent_merchant_count_1h"),
     ]
     return probes.select(
         "event_id",
@@ -333,7 +360,6 @@ def customer_features(timeline: DataFrame, lookback_days: int = LOOKBACK_DAYS,
         F.col("transactions_previous_1h").cast("int"),
         F.col("amount_spent_previous_2m_minor").cast("decimal(38,0)"),
         F.col("amount_spent_previous_1h_minor").cast("decimal(38,0)"),
-        F.col("recent_merchant_count_1h").cast("int"),
         has_prev.alias("previous_location_known"),
         F.when(has_prev, round6(distance)).otherwise(F.lit(0.0)).alias("distance_from_previous_km"),
         F.when(has_prev, round6(seconds)).otherwise(F.lit(0.0)).alias("seconds_since_previous_transaction"),

@@ -134,7 +134,7 @@ def velocity(spark, root):
 
 
 def merchant_spread(spark, root):
-    return _customer(_st(spark, root)).select("event_id", "recent_merchant_count_1h")
+    return _customer(_st(spark, root), amounts=True).select("event_id", "recent_merchant_count_1h")
 
 
 def device_novelty(spark, root):
