@@ -47,11 +47,13 @@ def _boundaries(text: str, start: int, stop: int, pattern: regex.Pattern) -> lis
 def cut_text(text: str, settings: ChunkSettings = ChunkSettings()) -> list[str]:
     """Cut a text into pieces whose words are together the words of the whole text.
 
-    Chunks whose neighbours share no boundary in the overlap stay joined.
+    Chunks whose neighbours share no boundary in the overlap stay joined. The
+    next overlap is then twice as far away, so that the text since the last cut
+    is not read over and over.
     """
     pattern = regex.compile(settings.pattern)
-    cuts, begin = [0], 0
-    for start in range(settings.size, len(text), settings.size):
+    cuts, begin, start, step = [0], 0, settings.size, settings.size
+    while start < len(text):
         stop = min(len(text), start + settings.overlap)
         right = set(_boundaries(text, start, stop, pattern))
         common = [x for x in _boundaries(text, begin, stop, pattern) if x in right and x > cuts[-1]
@@ -59,6 +61,8 @@ def cut_text(text: str, settings: ChunkSettings = ChunkSettings()) -> list[str]:
         if common:
             cuts.append(common[0])
             begin = common[0]
+        step = settings.size if common else 2 * step
+        start += step
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 

@@ -140,19 +140,20 @@ def train_network(texts: list[str], languages: list[str], settings: NetworkSetti
     return net
 
 
-def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Network:
+def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Network | None:
     """Train on a sample of the labelled rows of (text, lang, ...), chosen by a hash of the text.
 
     About ``docs_per_language`` documents of each language give a few short
-    passages each, so what reaches the driver is bounded. A ValueError says
-    that no row has both a text and a language.
+    passages each (``passages`` of ``passage_chars`` characters), so what reaches
+    the driver is bounded. Without a row that has both a text and a language
+    there is nothing to learn, and no network.
     """
     known = docs.filter("lang IS NOT NULL AND text != ''").select(
         F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(
         F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, settings.docs_per_language / n))])
     length, step = F.length("text"), F.lit(settings.passage_chars)
@@ -163,13 +164,16 @@ def fit_network(docs: DataFrame, settings: NetworkSettings = NetworkSettings())
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample], settings)
 
 
-def predict_languages(docs: DataFrame, network: Network) -> DataFrame:
+def predict_languages(docs: DataFrame, network: Network | None) -> DataFrame:
     """Add lang_pred and score (0 to 1) to documents (text, ...), reading every whole text.
 
-    A null text or one without a letter is ``und`` with score 0. Columns that
+    A null text or one without a letter is ``und`` with score 0, as is every
+    text without a network. Columns that
     have these names already are replaced, all others stay as they are.
     Repeated rows get equal results; an empty table gives no rows.
     """
+    if network is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -152,8 +152,8 @@ class DocumentTree:
                 ranking.add(int(items.items[k]), scores[good[:, k], k], self.ids[rows[good[:, k]]])
 
 
-def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """For every document with a term: how many it has, and which of the vocabulary how often."""
+def count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """For every document: how many terms it has, and which of the vocabulary how often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words, first = terms_of(part.column("text"))
@@ -168,7 +168,7 @@ def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
                  pa.ListArray.from_arrays(bounds, pa.array(counts, pa.int32()))],
                 names=["doc_id", "n", "terms", "counts"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, terms array<int>, counts array<int>").filter("n > 0")
+    return docs.mapInArrow(run, "doc_id long, n long, terms array<int>, counts array<int>")
 
 
 def _rank_block(docs: DataFrame, block: list[Row], settings: SearchSettings) -> DataFrame:
@@ -176,7 +176,7 @@ def _rank_block(docs: DataFrame, block: list[Row], settings: SearchSettings) ->
     spark = docs.sparkSession
     words, first = terms_of(pa.array([item.text for item in block], pa.string()))
     vocabulary = words.unique()
-    held = write_table(_count_terms(docs, vocabulary), scratch_path(spark, "document-terms"))
+    held = write_table(count_terms(docs, vocabulary).filter("n > 0"), scratch_path(spark, "document-terms"))
     totals = held.agg(F.count("*").alias("documents"), F.coalesce(F.sum("n"), F.lit(0)).alias("terms")).first()
     seen = np.zeros(len(vocabulary), np.int64)  # documents that hold each term
     for row in held.select(F.explode("terms").alias("term")).groupBy("term").count().collect():

@@ -233,24 +233,24 @@ def near_duplicate_groups(docs: DataFrame, settings: SketchSettings = SketchSett
     smallest doc_id, and ``kept`` marks that document. A text shorter than a
     shingle is one shingle; a null or blank text has none and links with
     nothing. Equal sets are one class from the start, so thousands of copies
-    cost no more than one. Other columns are ignored. An empty table gives no rows.
+    cost no more than one, and so do rows that repeat a doc_id. Other columns are ignored. An empty table gives no rows.
     """
     sketched = materialize(sketches(docs, settings))
     full = sketched.filter("n_shingles > 0")
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = full.groupBy(digest).agg(F.min("doc_id").alias("class_id"))
-    leaders = full.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    leaders = full.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     banded = leaders.select("doc_id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     members = materialize(banded.join(shared.drop("n"), "key"))
 
     texts = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                        .join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+                        .join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     star = members.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = connected_components(confirm(star, texts, settings))
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", "first", F.coalesce("component", "doc_id").alias("label"))
-    more = _links_between_components(labelled, sketched, texts, settings)
+    more = _links_between_components(labelled, leaders, texts, settings)
     links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     final = connected_components(links).withColumnRenamed("node", "class_id")
     named = classes.join(final, "class_id", "left").select(

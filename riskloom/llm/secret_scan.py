@@ -59,9 +59,10 @@ def mark_bytes(data: np.ndarray, rows: np.ndarray, automaton: Automaton, resets:
     lengths = np.diff(np.append(starts, len(data)))
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    marks, state = np.zeros(len(data), np.uint8), np.zeros(len(starts), np.int64)
+    accepts = automaton.accepts.astype(np.min_scalar_type(int(automaton.accepts.max())))  # one bit for each rule
+    marks, state = np.zeros(len(data), accepts.dtype), np.zeros(len(starts), np.int64)
     width, kinds, table = automaton.table.shape[1], automaton.kinds[data].astype(np.int32), automaton.table.ravel()
-    table, accepts, step = table * width, automaton.accepts.astype(np.uint8), 0
+    table, step = table * width, 0
     active = len(starts)
     while active > 8:
         at = starts[:active] + step
@@ -142,9 +143,9 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
         for part in slices(batches, "text"):
             data, rows = flat(part.column("text"))
             secrets: list[list[dict]] = [[] for _ in range(part.num_rows)]
+            points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             for row, start, number, stop in scan_texts(data, rows, rules):
-                text = data[rows[row]:rows[row] + stop]
-                before = int(np.count_nonzero((text[:start] & 0xC0) != 0x80))
+                before = int(points[rows[row] + start] - points[rows[row]])
                 secrets[row].append({"kind": rules[number].kind, "start": before, "stop": before + stop - start})
             yield with_columns(part, secrets=pa.array(secrets, pa.list_(kind)))
 
@@ -154,16 +155,21 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace every secret in (text, secrets, ...) by a mark; secrets that overlap are replaced as one."""
-    def pieces(done, secret):
-        fresh = F.greatest(done["upto"], secret["start"])
-        between = F.substring("text", (done["upto"] + 1).cast("int"), (fresh - done["upto"]).cast("int"))
-        return F.struct(
-            F.greatest(done["upto"], secret["stop"]).alias("upto"),
-            F.when(secret["start"] < done["upto"], done["out"]).otherwise(F.concat(done["out"], between, F.lit(mark)))
-            .alias("out"))
-
-    start = F.struct(F.lit(0).cast("long").alias("upto"), F.lit("").alias("out"))
-    cleaned = F.aggregate("secrets", start, pieces, lambda x: F.concat(x["out"], F.expr("text").substr(
-        (x["upto"] + 1).cast("int"), F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("text")))
+    """Replace every secret in (text, secrets, ...) by a mark; secrets that overlap are replaced as one.
+
+    A null text stays null, other columns stay as they are, and an empty table gives no rows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            texts = part.column("text").to_pylist()
+            for i, secrets in enumerate(part.column("secrets").to_pylist()):
+                pieces, upto = [], 0
+                for secret in secrets or []:
+                    if secret["start"] >= upto:
+                        pieces += [texts[i][upto:secret["start"]], mark]
+                    upto = max(upto, secret["stop"])
+                if pieces:
+                    texts[i] = "".join([*pieces, texts[i][upto:]])
+            yield with_columns(part, text=pa.array(texts, pa.string()))
+
+    return found.mapInArrow(run, found.schema)

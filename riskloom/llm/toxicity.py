@@ -1,17 +1,17 @@
 """Toxicity of documents, by the nearest labelled examples.
 
-Terms are the beginnings of words, so that an insult counts in all its
-inflected forms. A bounded sample of labelled documents shows which terms tell
-toxic documents from others; their TF-IDF vectors over these terms form an
-inverted index with the largest weight of every block of examples. That bounds
-what a block can reach, so most blocks are skipped and the nearest examples
-are still exact. They vote with a weight that grows with their similarity.
+Documents and a bounded sample of labelled ones are compared by the cosine of
+their TF-IDF vectors over all terms that the examples have. A term that toxic
+or other examples have clearly more often weighs more, or a few insults would
+drown in the rest of a text. An inverted index holds the largest weight of each
+term in every block of examples. That bounds what a block can reach, so blocks
+are skipped and the nearest examples are still exact. These vote with a weight
+that grows with their similarity, and the labelled documents, each judged by the
+others, show how likely a share of the votes is to be right.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,114 +20,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.lexical_search import count_terms, terms_of
 from riskloom.llm.text_arrays import slices
-from riskloom.session import materialize
-
-_WORD = re.compile(r"\w+")
+from riskloom.session import scratch_path
+from riskloom.sources.writer import write_table
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    examples: int = 8192         # labelled documents to learn from, about
-    shortest: int = 4            # letters in a term; a shorter word is a term as a whole
-    longest: int = 8
-    least_z: float = 5.0         # how clearly a term must favour toxic documents, in standard errors
+    examples: int = 4096         # labelled documents to learn from, about
+    chance_z: float = 3.0        # how far the use of a term may differ by chance, in standard errors
     neighbours: int = 15
-    prior: float = 1.0           # weight of the overall rate in a vote
-    block: int = 64              # examples that share one bound
+    block: int = 128             # examples that share one bound
 
 
-def terms_of(word: str, settings: ToxicitySettings) -> list[str]:
-    return [word[:n] for n in range(min(settings.shortest, len(word)), min(settings.longest, len(word)) + 1)]
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the given ranges, one after another, and the range that each comes from."""
+    sizes = stops - starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owners)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), owners
 
 
 class BlockMaxIndex:
-    """Postings of unit vectors by term, with the largest weight of each term in each block of vectors."""
-
-    def __init__(self, vectors: np.ndarray, block: int):
-        self.size, self.block = len(vectors), block
-        blocks = -(-len(vectors) // block)
-        term, self.example = np.nonzero(vectors.T)
-        self.weight = vectors[self.example, term]
-        self.bounds = np.zeros((vectors.shape[1], blocks))
-        np.maximum.at(self.bounds, (term, self.example // block), self.weight)
-        cells = term * blocks + self.example // block
-        self.first = np.searchsorted(cells, np.arange(vectors.shape[1] * blocks + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` vectors with the largest inner products above 0, best first, smaller numbers first in ties."""
-        reach = weights @ self.bounds[terms]
-        blocks = self.bounds.shape[1]
-        found, values, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-reach, kind="stable").tolist():
-            if reach[b] <= 0 or reach[b] < least - 1e-9:
-                break
-            sums = np.zeros(self.block)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                start, stop = self.first[t * blocks + b], self.first[t * blocks + b + 1]
-                if start < stop:
-                    sums[self.example[start:stop] - b * self.block] += w * self.weight[start:stop]
-            hits = np.flatnonzero(sums > max(0.0, least - 1e-9))
-            found, values = np.append(found, hits + b * self.block), np.append(values, sums[hits])
-            if len(found) > count:
-                best = np.lexsort((found, -np.round(values, 9)))[:count]
-                found, values = found[best], values[best]
-                least = values.min()
-        best = np.lexsort((found, -np.round(values, 9)))
-        return found[best], values[best]
-
-
-def telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The terms of (text, toxic) that toxic examples have clearly more often than others.
-
-    A longer beginning found in the same examples as a shorter one tells nothing more and is left out.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = set(_WORD.findall((text or "").lower()))
-                seen[toxic].update({t for w in words for t in terms_of(w, settings)})
-        names = list(seen[0].keys() | seen[1].keys())
-        for i in range(0, len(names), 50_000):
-            part = names[i:i + 50_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), *(pa.array([x[t] for t in part], pa.int64()) for x in seen)],
-                names=["term", "clean", "toxic"])
-
-    totals = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        return []
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    counts = examples.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic >= 3")
-    scored = counts.withColumn("z", F.when(error > 0, (F.col("toxic") / toxic - F.col("clean") / clean) / error))
-    best = scored.filter(F.col("z") >= settings.least_z).orderBy(F.desc("z"), "term")
-    found = {r["term"]: (r["clean"], r["toxic"]) for r in best.collect()}
-    return [t for t, n in found.items() if len(t) <= settings.shortest or found.get(t[:-1]) != n]
-
-
-def count_terms(docs: DataFrame, terms: list[str], settings: ToxicitySettings) -> DataFrame:
-    """doc_id and how often each of the given terms begins a word of the text: terms (numbers), counts."""
-    number = {t: i for i, t in enumerate(terms)}
-    shortest = settings.shortest
-
+    """Postings of sparse vectors by term and block of vectors, with the largest weight of each such list."""
+
+    def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block: int):
+        """``vectors``, ``terms`` and ``weights`` hold one entry each for every weight that isn't 0."""
+        self.size, self.blocks = int(vectors.max(initial=-1)) + 1, int(vectors.max(initial=-1)) // block + 1
+        order = np.lexsort((vectors, terms))
+        self.vectors, self.weights = vectors[order], weights[order]
+        lists, self.first = np.unique(terms[order] * max(1, self.blocks) + self.vectors // block, return_index=True)
+        self.largest = np.maximum.reduceat(self.weights, self.first) if len(lists) else self.weights
+        self.first = np.append(self.first, len(vectors))
+        self.block_of = lists % max(1, self.blocks)
+        self.lists_of = np.searchsorted(lists, np.arange(n_terms + 1) * max(1, self.blocks))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` vectors but ``skip`` with the largest inner products above 0, smaller numbers first in ties."""
+        lists, owners = _ranges(self.lists_of[terms], self.lists_of[terms + 1])
+        reach = np.bincount(self.block_of[lists], weights[owners] * self.largest[lists], self.blocks)
+        sums, least = np.zeros(self.size), 0.0
+        now = np.zeros(self.blocks, bool)
+        now[np.argsort(-reach)[:2]] = True
+        done = np.zeros(self.blocks, bool)
+        while now.any():
+            chosen = now[self.block_of[lists]]
+            places, part = _ranges(self.first[lists[chosen]], self.first[lists[chosen] + 1])
+            sums += np.bincount(self.vectors[places], weights[owners[chosen]][part] * self.weights[places], self.size)
+            if skip >= 0:
+                sums[skip] = 0
+            least = np.partition(sums, -count)[-count] if count < self.size else 0.0
+            done |= now
+            now = ~done & (reach > 0) & (reach >= least - 1e-9)
+        found = np.flatnonzero((sums > 0) & (sums >= least - 1e-9))
+        found = found[np.lexsort((found, -np.round(sums[found], 9)))][:count]
+        return found, sums[found]
+
+
+def _vocabulary(texts: DataFrame) -> pa.Array:
+    """All terms of some texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = {t[:shortest] for t in number}
         for part in slices(batches, "text"):
-            found, counts = [], []
-            for text in part.column("text").to_pylist():
-                words = [w for w in _WORD.findall((text or "").lower()) if w[:shortest] in starts]
-                seen = Counter(number[t] for w in words for t in terms_of(w, settings) if t in number)
-                found.append(sorted(seen))
-                counts.append([seen[t] for t in found[-1]])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))],
-                names=["doc_id", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([terms_of(part.column("text"))[0].unique()], names=["term"])
 
-    return docs.mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
+    return texts.mapInArrow(run, "term binary").distinct().toArrow().column("term").combine_chunks()
+
+
+def _term_weights(vectors: np.ndarray, terms: np.ndarray, toxic: np.ndarray, rarity: np.ndarray, chance_z: float) -> np.ndarray:
+    """The rarity of each term, times how clearly its use differs between toxic and other examples."""
+    sizes = np.array([(toxic == 0).sum(), (toxic == 1).sum()])
+    if not sizes.all():
+        return rarity
+    held = np.stack([np.bincount(terms[toxic[vectors] == label], minlength=len(rarity)) for label in (0, 1)])
+    shares = (held + 0.5) / (sizes[:, None] + 1)
+    share = sizes @ shares / sizes.sum()
+    z = np.abs(shares[1] - shares[0]) / np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    return rarity * (1 + np.maximum(z - chance_z, 0))
+
+
+def fit_chance(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of the logistic curve from a share of votes to the chance of being toxic."""
+    inputs, values = np.stack([np.ones(len(votes)), votes], axis=1), np.zeros(2)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-inputs @ values))
+        bend = (inputs * (chances * (1 - chances))[:, None]).T @ inputs + 0.01 * np.eye(2)
+        values += np.clip(np.linalg.solve(bend, inputs.T @ (toxic - chances) - 0.01 * values), -2, 2)
+    return float(values[0]), float(values[1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
@@ -136,57 +114,64 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     ``labels`` has doc_id and toxic (0 or 1; others are ignored) of the
     documents to learn from; about ``examples`` of them are used, chosen by a
     hash. ``evidence`` lists the three nearest examples with their similarity
-    and label. A document without a telling term, such as a null or empty one,
-    gets the rate of toxic examples among those without any. Without labels
-    every score is 0. Term statistics cover all documents. Repeated rows get
-    equal results; an empty table gives no rows.
+    and label; a document never counts as its own example. A document without
+    a term of the examples, such as a null or empty one, gets the score of no
+    votes and no evidence. Without labels every score is 0. How rare a term is
+    comes from all documents. Repeated rows get equal results; an empty table
+    gives no rows.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labels = labels.filter("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, settings.examples / max(1, labels.count()))
     chosen = F.broadcast(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
-    terms = telling_terms(docs.join(chosen, "doc_id").select("text", "toxic"), settings)
-    vectors = materialize(count_terms(docs, terms, settings))
-
-    known = vectors.join(chosen, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    seen = {r["term"]: r["n"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n")).collect()}
-    total = vectors.count()
-    rarity = np.array([np.log((1 + total) / (1 + seen.get(i, 0))) + 1 for i in range(len(terms))])
-
-    def weigh(found: list[int], counts: list[int]) -> np.ndarray:
-        weights = (1 + np.log(np.array(counts))) * rarity[found]
-        return weights / np.sqrt((weights * weights).sum())
-
-    with_terms = [r for r in known if r["terms"]]
-    matrix = np.zeros((len(with_terms), len(terms)))
-    for i, r in enumerate(with_terms):
-        matrix[i, r["terms"]] = weigh(r["terms"], r["counts"])
-    toxic = np.array([r["toxic"] for r in with_terms], np.int64)
-    rate = sum(r["toxic"] for r in known) / max(1, len(known))
-    without = [r["toxic"] for r in known if not r["terms"]]
-    silent = (sum(without) + settings.prior * rate) / (len(without) + settings.prior)
-    index = BlockMaxIndex(matrix, settings.block)
-    shared = docs.sparkSession.sparkContext.broadcast((index, toxic, np.array([r["doc_id"] for r in with_terms])))
+    vocabulary = _vocabulary(docs.join(chosen, "doc_id").select("text"))
+    counted = write_table(count_terms(docs, vocabulary), scratch_path(spark, "toxicity-terms"))
+
+    known = counted.join(chosen, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
+    ids, toxic = (known.column(name).to_numpy() for name in ("doc_id", "toxic"))
+    lists = known.column("terms").combine_chunks()
+    vectors = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    terms, counts = lists.flatten().to_numpy(), known.column("counts").combine_chunks().flatten().to_numpy()
+    seen = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    holders = np.zeros(len(vocabulary))
+    holders[seen.column("term").to_numpy()] = seen.column("count").to_numpy()
+    weight = _term_weights(vectors, terms, toxic, np.log((1 + counted.count()) / (1 + holders)) + 1, settings.chance_z)
+    values = (1 + np.log(counts)) * weight[terms]
+    values /= np.sqrt(np.bincount(vectors, values * values, len(ids)))[vectors]
+    index = BlockMaxIndex(vectors, terms, values, len(vocabulary), settings.block)
+    shared = spark.sparkContext.broadcast((index, weight, ids, toxic))
     evidence = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, marks, ids = shared.value
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, weight, ids, toxic = shared.value
         for batch in batches:
-            scores, reasons = [], []
-            for found, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                near, likeness = (examples.nearest(np.array(found), weigh(found, counts), settings.neighbours)
-                                  if found and len(marks) else ([], []))
-                votes = 1 / (1.05 - np.minimum(np.array(likeness), 1))
-                scores.append(float((votes @ marks[near] + settings.prior * rate) / (votes.sum() + settings.prior))
-                              if len(near) else silent)
-                reasons.append([{"doc_id": int(ids[n]), "similarity": float(s), "toxic": int(marks[n])}
+            own = np.searchsorted(ids, batch.column("doc_id").fill_null(-1).to_numpy())
+            shares, reasons = [], []
+            lists, counts = batch.column("terms"), 1 + np.log(batch.column("counts").flatten().to_numpy())
+            terms, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+            for doc, place, start, end in zip(batch.column("doc_id").to_pylist(), own.tolist(), [0, *ends], ends):
+                near, likeness = np.zeros(0, np.int64), np.zeros(0)
+                if end > start:
+                    values = counts[start:end] * weight[terms[start:end]]
+                    itself = place if place < len(ids) and ids[place] == doc else -1
+                    near, likeness = index.nearest(terms[start:end], values / np.sqrt(values @ values),
+                                                   settings.neighbours, itself)
+                votes = 1 / (1.05 - np.minimum(likeness, 1))
+                shares.append(float(votes @ toxic[near] / votes.sum()) if len(near) else 0.0)
+                reasons.append([{"doc_id": int(ids[n]), "similarity": float(s), "toxic": int(toxic[n])}
                                 for n, s in zip(near[:3], likeness[:3])])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()),
-                 pa.array([int(x >= 0.5) for x in scores], pa.int32()), pa.array(reasons, pa.list_(evidence))],
-                names=["doc_id", "score", "predicted", "evidence"])
-
-    return vectors.mapInArrow(run, "doc_id long, score double, predicted int, "
-                                   "evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
+                [batch.column("doc_id"), pa.array(shares, pa.float64()), pa.array(reasons, pa.list_(evidence))],
+                names=["doc_id", "votes", "evidence"])
+
+    voted = write_table(counted.mapInArrow(
+        vote, "doc_id long, votes double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"),
+        scratch_path(spark, "toxicity-votes"))
+    score = F.lit(0.0)
+    if toxic.any():
+        judged = voted.join(chosen, "doc_id").select("votes", "toxic").toArrow()
+        offset, slope = fit_chance(*(judged.column(name).to_numpy() for name in ("votes", "toxic")))
+        score = 1 / (1 + F.exp(-(F.lit(offset) + F.lit(slope) * F.col("votes"))))
+    return voted.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "evidence")

@@ -9,7 +9,7 @@ import numpy as np
 from riskloom.llm.chat_format import format_chats, learned_text, read_chats
 from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
-from riskloom.llm.toxicity import BlockMaxIndex, ToxicitySettings, score_toxicity, telling_terms
+from riskloom.llm.toxicity import BlockMaxIndex, ToxicitySettings, score_toxicity
 from riskloom.llm.vector_links import link_vectors
 
 
@@ -114,12 +114,32 @@ def test_nearest_examples_are_exact():
     vectors = np.where(rng.random((500, 40)) < 0.1, rng.random((500, 40)), 0)
     vectors[np.linalg.norm(vectors, axis=1) == 0, 0] = 1
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = BlockMaxIndex(vectors, 16)
-    for query in vectors[:60]:
-        terms = np.flatnonzero(query)
-        _, values = index.nearest(terms, query[terms], 9)
-        direct = np.sort(vectors @ query)[::-1][:9]
-        assert np.allclose(values, direct[direct > 0])
+    example, term = np.nonzero(vectors)
+    index = BlockMaxIndex(example, term, vectors[example, term], 40, 16)
+    for i, query in enumerate(vectors[:60]):
+        terms, products = np.flatnonzero(query), vectors @ query
+        for skip in (-1, i):
+            found, values = index.nearest(terms, query[terms], 9, skip)
+            allowed = np.sort(np.delete(products, i) if skip == i else products)[::-1][:9]
+            assert np.allclose(values, allowed[allowed > 0]) and np.allclose(products[found], values)
+
+
+def test_evidence_equals_comparing_all_documents(spark):
+    """All terms of the examples count. The only insult is made up for the test and too rare to weigh more."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices([f"w{k}" for k in range(90)], range(90, 0, -1), k=30)) + " grumbler" * (i == 5)) for i in range(80)]
+    marks = [(i, int(i % 9 == 5)) for i in range(60)]
+    scored = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame(marks, "doc_id long, toxic int"), ToxicitySettings(chance_z=99.0, block=8))
+    terms = sorted({word for i, text in rows[:60] for word in text.split()})
+    counts = np.array([[text.split().count(term) for term in terms] for _, text in rows])
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * (np.log(81 / (1 + (counts > 0).sum(axis=0))) + 1)
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    likeness = weights @ weights[:60].T
+    likeness[np.arange(60), np.arange(60)] = -1
+    for row in scored.collect():
+        assert np.allclose([e.similarity for e in row.evidence], np.sort(likeness[row.doc_id])[::-1][:3])
+        assert all(e.toxic == int(e.doc_id % 9 == 5) for e in row.evidence)
 
 
 def test_toxic_documents_score_higher(spark, odd_documents, no_documents):
@@ -141,12 +161,13 @@ def test_toxic_documents_score_higher(spark, odd_documents, no_documents):
     assert score_toxicity(no_documents, marks).count() == 0
 
 
-def test_every_telling_term_is_used_once(spark):
-    """The insults are made up for the test."""
-    insults = [f"{a}{b}{c}{d}fool" for a in "bdfgklmn" for b in "aeiou" for c in "rst" for d in "aeiou"]
-    rows = [(" ".join(insults), 1)] * 40 + [("a calm text", 0)] * 40
-    terms = telling_terms(spark.createDataFrame(rows, "text string, toxic int"), ToxicitySettings())
-    assert sorted(terms) == sorted({x[:4] for x in insults}) and len(terms) == 600
+def test_repeated_rows_cost_and_count_once(spark):
+    """Hundreds of equal rows beside a near copy and a different text."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text)] * 400 + [(2, text + " more")] * 300 + [(3, "quite another text of its own")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).groupBy(
+        "doc_id", "component_id").count().collect()
+    assert {tuple(row) for row in found} == {(1, 1, 400), (2, 1, 300), (3, 3, 1)}
 
 
 def test_chats_are_read_back(spark):

@@ -141,8 +141,8 @@ def test_languages_of_texts_not_seen_in_training(spark, odd_documents, no_docume
     odd = {r.doc_id: (r.lang_pred, r.score) for r in predict_languages(odd_documents, network).collect()}
     assert all(odd[i] == ("und", 0.0) for i in (0, 1, 2, 4)) and odd[3][0] in syllables
     assert predict_languages(no_documents, network).count() == 0
-    with pytest.raises(ValueError):
-        fit_network(no_documents)
+    assert fit_network(no_documents) is None
+    assert {r.lang_pred for r in predict_languages(odd_documents, None).collect()} == {"und"}
     assert train_network(["ka lo mi tu ka lo"], ["aa"]).languages == ["aa"]
 
 
