@@ -128,12 +128,24 @@ def scan_texts(data: np.ndarray, rows: np.ndarray,
     return sorted(found)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+def redact(text: str, secrets: list[dict], mark: str) -> str:
+    """Replace every secret of a text by a mark; secrets that overlap are replaced as one."""
+    pieces, upto = [], 0
+    for secret in secrets:
+        if secret["start"] >= upto:
+            pieces += [text[upto:secret["start"]], mark]
+        upto = max(upto, secret["stop"])
+    return "".join([*pieces, text[upto:]])
+
+
+def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark: str | None = None) -> DataFrame:
     """Add secrets to documents (text, ...).
 
     ``secrets`` lists kind, start and stop (code points, exclusive) of each
     match by start, then by the order of the rules. Matches of one rule never
-    overlap; those of different rules may. A null text stays null and has no
+    overlap; those of different rules may. With a ``mark``, it replaces the
+    secrets in the text, in the same pass; their places stay those in the old
+    text. A null text stays null and has no
     secrets; repeated rows are scanned one by one. A column of that name is
     replaced, all others stay as they are. An empty table gives no rows.
     """
@@ -147,29 +159,12 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
             for row, start, number, stop in scan_texts(data, rows, rules):
                 before = int(points[rows[row] + start] - points[rows[row]])
                 secrets[row].append({"kind": rules[number].kind, "start": before, "stop": before + stop - start})
+            if mark is not None and any(secrets):
+                texts = [redact(text, found, mark) if found else text
+                         for text, found in zip(part.column("text").to_pylist(), secrets)]
+                part = with_columns(part, text=pa.array(texts, pa.string()))
             yield with_columns(part, secrets=pa.array(secrets, pa.list_(kind)))
 
     wide = docs.withColumns({"text": F.col("text").cast("string"), "secrets": F.lit(None).cast(
         "array<struct<kind: string, start: long, stop: long>>")})
     return wide.mapInArrow(run, wide.schema)
-
-
-def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace every secret in (text, secrets, ...) by a mark; secrets that overlap are replaced as one.
-
-    A null text stays null, other columns stay as they are, and an empty table gives no rows.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            texts = part.column("text").to_pylist()
-            for i, secrets in enumerate(part.column("secrets").to_pylist()):
-                pieces, upto = [], 0
-                for secret in secrets or []:
-                    if secret["start"] >= upto:
-                        pieces += [texts[i][upto:secret["start"]], mark]
-                    upto = max(upto, secret["stop"])
-                if pieces:
-                    texts[i] = "".join([*pieces, texts[i][upto:]])
-            yield with_columns(part, text=pa.array(texts, pa.string()))
-
-    return found.mapInArrow(run, found.schema)

@@ -19,7 +19,7 @@ from riskloom.llm.byte_tokens import ChunkSettings, _encoding, cut_text, decode,
 from riskloom.llm.language import NetworkSettings, fit_network, predict_languages, train_network
 from riskloom.llm.packing import PackingSettings, fit_windows, pack_documents
 from riskloom.llm.quality import judge_quality
-from riskloom.llm.secret_scan import find_secrets, redact, scan_texts
+from riskloom.llm.secret_scan import find_secrets, scan_texts
 from riskloom.llm.text_arrays import flat
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,7 +80,7 @@ def test_secret_spans_equal_leftmost_regex_matches():
 
 def test_secrets_are_redacted_and_other_columns_stay(spark, odd_documents):
     row = spark.createDataFrame([(1, "é token=abcdef0123456789abcdef, 0123456789abcdef.", 7)], "doc_id long, text string, k int")
-    assert redact(find_secrets(row)).select("text", "k").first() == ("é [secret], [secret].", 7)
+    assert find_secrets(row, mark="[secret]").select("text", "k").first() == ("é [secret], [secret].", 7)
     kept = find_secrets(odd_documents)
     assert kept.columns == odd_documents.columns and kept.count() == 13
 
