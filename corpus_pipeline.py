@@ -15,7 +15,7 @@ from riskloom.llm.language import UNDETERMINED, fit_network, predict_languages
 from riskloom.llm.line_chunks import remove_shared_passages
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.packing import pack_documents
-from riskloom.llm.secret_scan import find_secrets, redact
+from riskloom.llm.secret_scan import find_secrets
 from riskloom.session import configure, scratch_path
 from riskloom.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mark; null texts and repeated rows stay as they are."""
     configure(spark)
-    return redact(find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    return find_secrets(docs, mark="[secret]").withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
