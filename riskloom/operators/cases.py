@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.percentiles import exact_percentiles
 from riskloom.operators.outputs import alerts_of
+from riskloom.session import materialize
 
 FINAL_OUTCOMES = ["confirmed_fraud", "legitimate"]
 INTERIM_OUTCOMES = ["needs_further_investigation"]
@@ -105,6 +107,39 @@ def alert_state(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def alert_backlog(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Alerts created, resolved and still open, for every day and category.
+
+    Days run from the first to the last creation or resolution, with or without
+    alerts. ``median_hours`` is the time from creation to resolution of the
+    alerts resolved that day.
+    """
+    none = F.lit(0).cast("long")
+    resolutions = (judged_actions(alerts, actions)
+                   .where(F.col("accepted") & (F.col("kind") == "review") & F.col("outcome").isin(FINAL_OUTCOMES))
+                   .select("alert_id", "outcome", "occurred_at"))
+    category = F.col("effective_category").alias("category")
+    created = alerts.select(F.to_date("created_at").alias("day"), category, F.lit(1).cast("long").alias("created"),
+                            none.alias("resolved"), none.alias("confirmed_fraud"),
+                            F.lit(None).cast("double").alias("hours"))
+    resolved = alerts.join(resolutions, "alert_id").select(
+        F.to_date("occurred_at").alias("day"), category, none.alias("created"), F.lit(1).cast("long").alias("resolved"),
+        (F.col("outcome") == "confirmed_fraud").cast("long").alias("confirmed_fraud"),
+        ((F.unix_micros("occurred_at") - F.unix_micros("created_at")) / F.lit(3.6e9)).alias("hours"))
+    changes = materialize(created.unionByName(resolved))
+    keys, counted = ["day", "category"], ["created", "resolved", "confirmed_fraud"]
+    medians = exact_percentiles(changes, "hours", [0.5], keys=keys, names=["median_hours"]).drop("n")
+    calendar = (changes.agg(F.min("day").alias("_from"), F.max("day").alias("_to"))
+                .select(F.explode(F.sequence("_from", "_to")).alias("day"))
+                .withColumn("category", F.explode(F.array(F.lit("medium"), F.lit("high")))))
+    daily = (calendar.join(changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counted]), keys, "left")
+             .fillna(0, counted).join(medians, keys, "left"))
+    # One row per day and category by now, so each window is as long as the calendar.
+    so_far = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(*keys, *counted, F.sum(F.col("created") - F.col("resolved")).over(so_far).alias("backlog"),
+                        "median_hours")
+
+
 def decision_alerts(decisions: DataFrame) -> DataFrame:
     """Open alerts of the stored decisions (medium and high effective category)."""
     return alerts_of(decisions)

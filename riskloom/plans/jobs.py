@@ -10,12 +10,13 @@ and history. Training, backtests and drift use the same features.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.percentiles import exact_percentiles
-from riskloom.operators import anomaly, decisions, features, ingest, outputs, rules
+from riskloom.operators import anomaly, classifier, decisions, features, ingest, outputs, rules
 from riskloom.operators.models import Model, fit_model, save_model, score_vectors
 from riskloom.session import materialize
 from riskloom.sources.tables import Store
@@ -168,12 +169,40 @@ def backtest(spark: SparkSession, root: str, model: Model) -> DataFrame:
     keep = ["event_id", "rules_contribution", "rule_override_action"]
     decided = decisions.combine_and_decide(with_anomaly(anomaly.vectorize(ruled, keep=keep), model))
     stored = Store(spark, root).risk_decisions.select("record_id", F.col("effective_category").alias("stored_category"))
-    move = decisions.category_rank(F.col("category")) - decisions.category_rank(F.col("stored_category"))
     return (decided.withColumn("record_id", F.concat(F.lit("event:"), F.col("event_id")))
             .join(stored, "record_id", "left").select(
                 "event_id", F.round("anomaly_raw_score", 8).alias("anomaly_raw_score"), "anomaly_contribution",
                 "anomaly_level", "rules_contribution", "final_score", "category", "stored_category",
-                F.when(move > 0, "raised").when(move < 0, "lowered").when(move == 0, "same").alias("change")))
+                decisions.category_change("stored_category", "category").alias("change")))
+
+
+def backtest_rules(spark: SparkSession, root: str, policy: Mapping, cases: DataFrame) -> DataFrame:
+    """Replay the decided stored payments with another policy: whose category changes, and was it fraud?
+
+    An invalid policy is refused before anything is read. Both policies meet the
+    stored anomaly points. ``cases`` are the labelled payments.
+    """
+    candidate = rules.load_ruleset(policy)
+    st = Store(spark, root)
+    facts = st.payment_history.select("event_id", "transaction_id", "merchant_category", "amount_minor",
+                                      F.concat(F.lit("event:"), F.col("event_id")).alias("record_id"))
+    decided = facts.join(st.risk_decisions.select("record_id", "anomaly_contribution"), "record_id")
+    rows = rules.apply_rules(history_features(spark, root).join(decided, "event_id"), prefix="current_")
+    rows = decisions.combine_and_decide(rows, "current_rules_contribution", override="current_rule_override_action")
+    rows = rows.withColumn("current_category", F.col("category"))
+    return (decisions.combine_and_decide(rules.apply_rules(rows, candidate))
+            .join(cases.select("transaction_id", "is_fraud"), "transaction_id", "left")
+            .select("event_id", "hit_rules", "rules_contribution", "rule_override_action", "final_score", "category",
+                    "current_category", decisions.category_change("current_category", "category").alias("change"),
+                    "is_fraud"))
+
+
+def train_fraud_classifier(spark: SparkSession, root: str, folder: str, cases: DataFrame, cutoff: str) -> DataFrame:
+    """Train and test a supervised model on the labelled payments ``cases`` (see ``classifier.train_classifier``)."""
+    paid = Store(spark, root).payment_history.select("event_id", "transaction_id", "customer_id", "transaction_time")
+    labelled = cases.select("transaction_id", "is_fraud").join(paid, "transaction_id")
+    vectors = anomaly.vectorize(history_features(spark, root))
+    return classifier.train_classifier(labelled.join(vectors, "event_id"), cutoff, folder)
 
 
 def model_drift(spark: SparkSession, root: str, model: Model) -> DataFrame:

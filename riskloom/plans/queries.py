@@ -19,6 +19,7 @@ from riskloom.operators import (
     cases,
     decisions,
     evaluation,
+    exposure,
     features,
     ingest,
     investigate,
@@ -97,6 +98,11 @@ def replayed_decisions(spark, root):
     return ingest.replayed_decisions(st.payment_messages, st.risk_decisions)
 
 
+def reconcile_messages(spark, root):
+    st = _st(spark, root)
+    return ingest.reconcile_messages(st.payment_messages, st.payment_history, st.risk_decisions)
+
+
 def wrap_transactions(spark, root):
     return msg_sources.wrap_transactions(_st(spark, root).payment_history)
 
@@ -360,6 +366,11 @@ def alert_state(spark, root):
     return write_table(state, scratch_path(spark, "alerts"))
 
 
+def alert_backlog(spark, root):
+    st = _st(spark, root)
+    return cases.alert_backlog(_alerts(st), st.alert_actions)
+
+
 def upsert_profiles(spark, root):
     st = _st(spark, root)
     return merge_into(results_path(spark, root, "profiles"), st.customer_profiles,
@@ -460,6 +471,36 @@ def refresh_merchant_risk(spark, root):
                        scratch_path(spark, "merchant-risk"))
 
 
+def device_fraud_exposure(spark, root):
+    st = _st(spark, root)
+    return exposure.device_fraud_exposure(_decided_cases(st), st.payment_history, st.risk_decisions, st.device_deny_list)
+
+
+# A draft of the next policy: stricter on new devices, silent on regions, and with a rule on goods as good as cash.
+DRAFT_CHANGES = {
+    "NEW_DEVICE": {"points": 25},
+    "UNUSUAL_REGION": {"enabled": False},
+    "IMPOSSIBLE_TRAVEL": {"override_action": "additional_verification"},
+}
+CASH_LIKE = {
+    "id": "CASH_LIKE", "group": "cash_like", "points": 20,
+    "reason": "Goods as good as cash, for a large amount or from a new merchant",
+    "when": {"all": [{"field": "merchant_category", "operator": "in", "value": ["crypto_exchange", "gift_cards"]}],
+             "any": [{"field": "amount_minor", "operator": "gte", "value": 10000},
+                     {"field": "merchant_is_new", "operator": "truthy"}]},
+}
+
+
+def backtest_ruleset(spark, root):
+    draft = rules.changed_policy(rules.default_policy(), "draft-1", DRAFT_CHANGES, [CASH_LIKE])
+    return jobs.backtest_rules(spark, root, draft, _decided_cases(_st(spark, root)))
+
+
+def train_fraud_classifier(spark, root):
+    return jobs.train_fraud_classifier(spark, root, scratch_path(spark, "classifier"), _decided_cases(_st(spark, root)),
+                                       cutoff="2026-02-01T00:00:00Z")
+
+
 # Investigation and dashboard.
 
 def list_transactions(spark, root):
