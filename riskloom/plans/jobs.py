@@ -156,9 +156,10 @@ def normal_vectors(spark: SparkSession, root: str) -> DataFrame:
     return materialize(anomaly.vectorize(history_features(spark, root)).join(normal.select("event_id"), "event_id"))
 
 
-def train_model_job(spark: SparkSession, root: str, folder: str, trees: int = 100) -> DataFrame:
+def train_model_job(spark: SparkSession, root: str, folder: str, trees: int = 100,
+                    contamination: float | None = None) -> DataFrame:
     """Fit a model on the normal stored payments, save it in ``folder`` and return its row there."""
-    model = fit_model(normal_vectors(spark, root), trees=trees)
+    model = fit_model(normal_vectors(spark, root), trees=trees, contamination=contamination)
     save_model(spark, model, folder)
     return Store(spark, folder).anomaly_models.where(F.col("model_version") == model.version)
 
