@@ -8,43 +8,23 @@ however many events were seen before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-ACCEPTED = "event_id string, published_micros long, partition int, offset long, replaces boolean"
-
-
-class EarliestDelivery(StatefulProcessor):
-    """Lets a delivery through if it is the earliest one of its event so far."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.earliest = handle.getValueState("earliest", "published_micros long, partition int, offset long")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        first = min((row.published_micros, row.partition, row.offset) for row in rows)
-        known = self.earliest.get()
-        if known is None or first < tuple(known):
-            self.earliest.update(first)
-            yield Row(event_id=key[0], published_micros=first[0], partition=first[1], offset=first[2],
-                      replaces=known is not None)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        """Nothing was published before the deliveries of stored events, so these are never let through."""
-        self.earliest.update((-(1 << 62), 0, 0))
 
 
 def earliest_deliveries(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The deliveries of a stream (event_id, published_at, partition, offset, ...) to accept.
 
-    Events in ``stored`` are known from the start and never accepted again;
-    that table is read once, when the stream first starts. Should a delivery
-    turn up that was published before the accepted one, it follows with
-    ``replaces`` set.
+    Events in ``stored`` are never accepted. Should a delivery turn up that was
+    published before the accepted one, it follows with ``replaces`` set.
     """
-    deliveries = events.select("event_id", F.unix_micros("published_at").alias("published_micros"), "partition", "offset")
-    return deliveries.groupBy("event_id").transformWithState(
-        EarliestDelivery(), outputStructType=ACCEPTED, outputMode="update", timeMode="None",
-        initialState=stored.select("event_id").distinct().groupBy("event_id"))
+    deliveries = events.join(stored.select("event_id"), "event_id", "left_anti").select(
+        "event_id", F.unix_micros("published_at").alias("published_micros"), "partition", "offset",
+        F.current_timestamp().alias("_batch"))  # one time for all rows of a batch, also when it runs again
+    known = deliveries.groupBy("event_id").agg(
+        F.min(F.struct("published_micros", "partition", "offset", "_batch")).alias("_first"),
+        F.min("_batch").alias("_oldest"), F.max("_batch").alias("_newest"))
+    # Every id that a batch delivers comes out again; only an earliest delivery that this batch brought is news.
+    return known.where(F.col("_first._batch") == F.col("_newest")).select(
+        "event_id", "_first.published_micros", "_first.partition", "_first.offset",
+        (F.col("_oldest") < F.col("_newest")).alias("replaces"))

@@ -32,3 +32,19 @@ def test_new_events_are_parsed_once(spark, small, capsys):
     assert "parseJson" in plan_of(ingest.dedupe_events(messages, history), capsys)
     for rows in (ingest.accepted_events(messages, history), ingest.append_history(messages, history)):
         assert "parseJson" not in plan_of(rows, capsys)  # they read the stored events
+
+
+def test_accepted_deliveries_of_a_stream(spark, capsys):
+    """Stored events and later repeats are no news, a delivery published earlier replaces; no Python runs per event."""
+    root, found = tempfile.mkdtemp(prefix="riskloom-deliveries-"), []
+    source, schema = os.path.join(root, "events"), "event_id string, published_at timestamp, partition int, offset long"
+    stored = spark.createDataFrame([("stored",)], "event_id string")
+    accepted = earliest_deliveries(spark.readStream.schema(schema).parquet(source + "*"), stored)
+    assert "Python" not in plan_of(accepted, capsys)
+    for batch in ([("a", 5, 0, 1), ("a", 6, 0, 2), ("b", 5, 0, 3), ("stored", 1, 0, 4)],
+                  [("a", 7, 0, 5), ("b", 4, 0, 6), ("c", 9, 0, 7), ("a", 5, 0, 1)]):
+        rows = [(event, START + timedelta(hours=hour), part, offset) for event, hour, part, offset in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        streams.run_until_done(accepted, lambda rows, _: found.append(sorted(
+            (row.event_id, row.offset, row.replaces) for row in rows.collect())), os.path.join(root, "checkpoint"), "update")
+    assert [rows for rows in found if rows] == [[("a", 1, False), ("b", 3, False)], [("b", 6, True), ("c", 7, False)]]
