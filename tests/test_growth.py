@@ -34,6 +34,18 @@ def test_new_events_are_parsed_once(spark, small, capsys):
         assert "parseJson" not in plan_of(rows, capsys)  # they read the stored events
 
 
+@pytest.mark.parametrize("name", ["payment_messages", "risk_decisions", "alert_actions"])
+def test_a_backlog_of_small_files_is_one_batch(spark, small, name):
+    root = tempfile.mkdtemp(prefix="riskloom-backlog-")
+    rows = read_table(spark, small, name)
+    rows.repartition(5).write.parquet(table_path(root, name))
+    for limit, batches in (({}, 1), ({"batch_bytes": 1}, 5)):
+        seen = []
+        streams.run_until_done(streams.table_stream(spark, root, name, **limit), lambda batch, _: seen.append(batch.count()),
+                               os.path.join(root, f"checkpoint-{batches}"))
+        assert len(seen) == batches and sum(seen) == rows.count()
+
+
 def test_accepted_deliveries_of_a_stream(spark, capsys):
     """Stored events and later repeats are no news, a delivery published earlier replaces; no Python runs per event."""
     root, found = tempfile.mkdtemp(prefix="riskloom-deliveries-"), []
