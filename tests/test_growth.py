@@ -23,6 +23,14 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_tasks_follow_the_number_of_payments(spark, monkeypatch):
+    monkeypatch.setattr(features, "TASK_ROWS", 50)
+    made = payments(spark, *[{"id": i, "customer_id": f"C{i % 300}", "transaction_time": START + timedelta(hours=i)}
+                             for i in range(1500)])
+    tasks = features.layout(made).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 25 and max(task["count"] for task in tasks) <= 150
+
+
 def test_customer_windows_are_computed_once(spark, small, capsys):
     assert plan_of(jobs.history_features(spark, small), capsys).count("MapInArrow") == 1
 
