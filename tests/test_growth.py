@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from made_up import START, payments
 from riskloom.operators import features, ingest
+from riskloom.operators.timeline import timeline_positions
 from riskloom.plans import jobs
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import jobs as streams
@@ -31,6 +32,14 @@ def test_tasks_follow_the_number_of_payments(spark, monkeypatch):
     assert len(tasks) >= 25 and max(task["count"] for task in tasks) <= 150
 
 
+def test_positions_are_found_in_as_many_tasks_as_asked(spark):
+    rows = spark.range(3000).selectExpr("id % 7 AS customer", "id * 60000000 AS ts", "id")
+    placed = timeline_positions(rows, "customer", "ts", "id", tasks=30)
+    tasks = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 25 and sum(task["count"] for task in tasks) == 3000
+    assert placed.where("pos != id div 7").isEmpty()
+
+
 def test_customer_windows_are_computed_once(spark, small, capsys):
     assert plan_of(jobs.history_features(spark, small), capsys).count("MapInArrow") == 1
 
