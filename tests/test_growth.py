@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import START, payments
-from riskloom.operators import features, ingest
+from riskloom.operators import features, ingest, validation
 from riskloom.operators.timeline import timeline_positions
 from riskloom.plans import jobs
 from riskloom.sources.tables import read_table, table_path
@@ -77,3 +77,13 @@ def test_accepted_deliveries_of_a_stream(spark, capsys):
         streams.run_until_done(accepted, lambda rows, _: found.append(sorted(
             (row.event_id, row.offset, row.replaces) for row in rows.collect())), os.path.join(root, "checkpoint"), "update")
     assert [rows for rows in found if rows] == [[("a", 1, False), ("b", 3, False)], [("b", 6, True), ("c", 7, False)]]
+
+
+def test_a_single_file_of_messages_is_parsed_in_many_tasks(spark, small, monkeypatch):
+    check, parsed, tasks = validation.check_messages, [], []
+    monkeypatch.setattr(validation, "check_messages", lambda messages: parsed.append(messages) or check(messages))
+    run = streams.StreamRun(spark, "spread")
+    streams.dedupe_stream(spark, small, run)
+    streams.run_until_done(parsed[0], lambda rows, _: tasks.append(rows.select(F.spark_partition_id()).distinct().count()),
+                           run.sink("again"))
+    assert max(tasks) >= spark.sparkContext.defaultParallelism
