@@ -10,6 +10,9 @@ length. If one exceeds the capacity, more windows are taken.
 from __future__ import annotations
 
 import heapq
+import json
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.text_arrays import slices
 
@@ -32,6 +36,13 @@ class PackingSettings:
     cache_bytes: int = 1 << 27   # memory for the ids of words seen before, in each worker
 
 
+#: How a tokenizer may cut words into pieces, as its definition states it and for words that ``COMMON_WORD`` matches.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ACCENTED = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"  # the letters from U+00C0 to U+00FF
+COMMON_WORD = re.compile(rb"(?:[!-~]|" + ACCENTED + rb")+")
+PIECE = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|(?:[a-z]|" + ACCENTED + rb")+|[0-9]|[^a-z0-9\xc3]+")
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that never join words across white space."""
 
@@ -39,16 +50,38 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.cache_bytes, self.held, self.known = cache_bytes, 0, {}
+        steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers", [])
+        self.common = COMMON_WORD if any(step.get("pattern") == {"Regex": SPLIT} for step in steps) else None
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xC0, 0x100)}
+
+    def _keep(self, word: bytes, ids: list[int]) -> bytes:
+        self.known[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self.held += 200 + len(word) + len(found)
+        return found
+
+    def _piece(self, piece: bytes) -> bytes:
+        """The ids of a piece that is never cut, from the vocabulary alone."""
+        text = piece.decode()
+        text = text if piece.isascii() else text.lower().translate(self.letters)
+        return self._keep(piece, [t.id for t in self.tokenizer.model.tokenize(text)])
 
     def _learn(self, words: set[bytes]) -> None:
-        plain = [w for w in words if w.isalpha()]
-        other = [w for w in words if not w.isalpha()]
-        for w in plain:  # bytes count as letters only in ASCII: one run of letters, lower case by now
-            self.known[w] = np.array([t.id for t in self.tokenizer.model.tokenize(w.decode())], "<u4").tobytes()
+        other = []
+        for w in words:
+            if w.isalpha():  # bytes count as letters only in ASCII: one run of letters, lower case by now
+                self._piece(w)
+            elif self.common and self.common.fullmatch(w):
+                pieces = PIECE.findall(w)
+                found = [self.known.get(x) or self._piece(x) for x in pieces]
+                if len(pieces) > 1:
+                    self.known[w] = joined = b"".join(found)
+                    self.held += 200 + len(w) + len(joined)
+            else:
+                other.append(w)
         for w, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other],
                                                                     add_special_tokens=False)):
-            self.known[w] = np.array(found.ids, "<u4").tobytes()
-        self.held += sum(200 + len(w) + len(self.known[w]) for w in words)
+            self._keep(w, found.ids)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""

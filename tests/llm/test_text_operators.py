@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from riskloom.llm.byte_tokens import ChunkSettings, _encoding, cut_text, decode, encode
 from riskloom.llm.language import NetworkSettings, fit_network, predict_languages, train_network
-from riskloom.llm.packing import PackingSettings, fit_windows, pack_documents
+from riskloom.llm.packing import PackingSettings, WordTokenizer, fit_windows, pack_documents
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import find_secrets, scan_texts
 from riskloom.llm.text_arrays import flat
@@ -122,6 +122,27 @@ def test_packed_pieces_hold_every_token_once(odd_documents, no_documents):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 64
 
 
+def test_common_words_are_encoded_from_their_pieces():
+    """Only words with rarer characters go through the whole tokenizer, and no ids differ."""
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        words = WordTokenizer(file.read(), 1 << 20)
+    whole, encoded = words.tokenizer, []
+
+    class Watched:
+        model = whole.model
+
+        def encode_batch_fast(self, texts, **settings):
+            encoded.extend(texts)
+            return whole.encode_batch_fast(texts, **settings)
+
+    words.tokenizer = Watched()
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abstTrRevmlLdD'019.,!<|>& \nÀÉßéöÿ×", k=40)) for _ in range(2000)] + ["漢字 don't, É's"]
+    for text, ids in zip(texts, words.encode([text.encode() for text in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert "漢字" in encoded and all("×" in word or "漢" in word for word in encoded)
+
+
 def test_windows_are_near_equal():
     lengths = np.random.default_rng(0).lognormal(6.7, 1.2, 1000).astype(int) % 4096 + 1  # as documents' remainders are
     sums = np.bincount(fit_windows(lengths, 4096), lengths)
