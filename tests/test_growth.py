@@ -44,6 +44,14 @@ def test_customer_windows_are_computed_once(spark, small, capsys):
     assert plan_of(jobs.history_features(spark, small), capsys).count("MapInArrow") == 1
 
 
+def test_histories_are_sorted_once(spark, small, capsys):
+    """Every further order would hold all of a task's payments in memory once more."""
+    plan = plan_of(features.customer_features(read_table(spark, small, "payment_history")), capsys)
+    assert "Window" not in plan[:plan.index("MapInArrow")]
+    below = plan[plan.index("MapInArrow"):]
+    assert "Window" not in below[:below.index("Exchange")] and below[:below.index("Exchange")].count("Sort [") == 1
+
+
 def test_new_events_are_parsed_once(spark, small, capsys):
     messages, history = read_table(spark, small, "payment_messages"), read_table(spark, small, "payment_history")
     assert "parseJson" in plan_of(ingest.dedupe_events(messages, history), capsys)
