@@ -32,6 +32,18 @@ def test_tasks_follow_the_number_of_payments(spark, monkeypatch):
     assert len(tasks) >= 25 and max(task["count"] for task in tasks) <= 150
 
 
+def test_features_are_joined_in_tasks_that_follow_the_payments(spark, small, monkeypatch):
+    monkeypatch.setattr(features, "TASK_ROWS", 50)
+    made = payments(spark, *[{"id": i, "customer_id": f"C{i % 300}", "transaction_time": START + timedelta(hours=i)}
+                             for i in range(1500)])
+    made = made.withColumns({name: F.lit(None).cast(kind) for name, kind in (
+        ("region", "string"), ("country", "string"), ("latitude", "double"), ("longitude", "double"),
+        ("authentication_result", "string"), ("failed_attempts_last_10m", "int"))})
+    dimensions = [read_table(spark, small, name) for name in ("customer_profiles", "device_deny_list", "merchant_risk")]
+    tasks = features.build_features(made, *dimensions).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 25 and max(task["count"] for task in tasks) <= 150 and sum(task["count"] for task in tasks) == 1500
+
+
 def test_positions_are_found_in_as_many_tasks_as_asked(spark):
     rows = spark.range(3000).selectExpr("id % 7 AS customer", "id * 60000000 AS ts", "id")
     placed = timeline_positions(rows, "customer", "ts", "id", tasks=30)
